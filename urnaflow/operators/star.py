@@ -163,3 +163,17 @@ def vote_detail(places: DataFrame, votes: DataFrame) -> DataFrame:
         F.col("section").alias("numero_secao"), F.col("election_year").alias("ano_eleicao"),
         F.col("office").alias("cargo"), F.col("candidate").alias("candidato"), "total_votos")
 
+
+
+def primary_key_violations(places: DataFrame) -> DataFrame:
+    """place_id values that are null or occur more than once."""
+    counts = places.groupBy("place_id").agg(F.count(F.lit(1)).alias("occurrences"))
+    return counts.where(F.col("place_id").isNull() | (F.col("occurrences") > 1))
+
+
+def foreign_key_violations(votes: DataFrame, places: DataFrame) -> DataFrame:
+    """Non-null fact place ids missing from the dimension, with their row counts.
+
+    Fact ids are counted map-side first, so the anti join sees one row per id."""
+    ids = votes.where(F.col("place_id").isNotNull()).groupBy("place_id").agg(F.count(F.lit(1)).alias("rows"))
+    return ids.join(places.select("place_id"), "place_id", "left_anti")
