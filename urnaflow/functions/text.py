@@ -12,46 +12,51 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters Python's ``str.split()`` / ``str.strip()`` treat as whitespace,
-# written as a Java regex character class: ASCII tab..CR, the four information
-# separators 0x1C-0x1F, space, NEL, no-break space, Ogham space, the
-# U+2000..U+200A spaces, line and paragraph separators, narrow no-break space,
-# medium mathematical space and ideographic space.
-WHITESPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
-)
+# Characters Python's ``str.split()`` / ``str.strip()`` treat as whitespace:
+# ASCII tab..CR, the information separators 0x1C-0x1F, space, NEL, no-break
+# space, Ogham space, U+2000..U+200A, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                    + "".join(chr(cp) for cp in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
 
 
 @lru_cache(maxsize=1)
-def _accent_table() -> tuple[str, str]:
-    """Pairs (char, folded char) for every BMP character whose canonical
-    decomposition, without its combining marks (category Mn), is a single
-    different character.  Built from ``unicodedata`` by rule."""
-    src, dst = [], []
+def _fold_table() -> tuple[str, str]:
+    """``translate`` arguments that fold a string for matching.
+
+    Built from ``unicodedata`` by rule over the Basic Multilingual Plane:
+    whitespace becomes a space; a character whose canonical decomposition
+    without combining marks (category Mn) is one other character becomes that
+    character; combining marks themselves are deleted (they sit past the end
+    of the replacement string)."""
+    src, dst, marks = list(WHITESPACE_CHARS), [" "] * len(WHITESPACE_CHARS), []
+    seen = set(src)
     for cp in range(0x80, 0x10000):
         ch = chr(cp)
-        if unicodedata.category(ch) == "Mn" or 0xD800 <= cp <= 0xDFFF:
+        if ch in seen or 0xD800 <= cp <= 0xDFFF:
+            continue
+        if unicodedata.category(ch) == "Mn":
+            marks.append(ch)
             continue
         folded = "".join(c for c in unicodedata.normalize("NFD", ch) if unicodedata.category(c) != "Mn")
         if folded != ch and len(folded) == 1:
             src.append(ch)
             dst.append(folded)
-    return "".join(src), "".join(dst)
+    return "".join(src) + "".join(marks), "".join(dst)
 
 
 def strip_accents(c: Column) -> Column:
-    """Remove accents: fold precomposed letters, then drop combining marks."""
-    src, dst = _accent_table()
-    return F.regexp_replace(F.translate(c, src, dst), "\\p{Mn}+", "")
+    """Remove accents (and turn whitespace into spaces) in one ``translate``."""
+    src, dst = _fold_table()
+    return F.translate(c, src, dst)
 
 
 def strip_text(c: Column) -> Column:
     """Cast to text and strip surrounding Unicode whitespace (like ``str.strip``).
 
-    Case and accents stay.  Spark's ``trim`` removes only the space character.
-    """
-    return F.regexp_replace(c.cast("string"), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    Case and accents stay.  Plain ``trim`` removes only the space character."""
+    return F.call_function("btrim", c.cast("string"), F.lit(WHITESPACE_CHARS))
 
 
 def normalize_key(c: Column) -> Column:
@@ -62,8 +67,8 @@ def normalize_key(c: Column) -> Column:
     trimmed.  Punctuation, ``º`` and ``ª`` stay.
     """
     upper = F.upper(F.coalesce(c.cast("string"), F.lit("")))
-    collapsed = F.regexp_replace(strip_accents(upper), f"{WHITESPACE_CLASS}+", " ")
-    return F.regexp_replace(collapsed, "^ | $", "")
+    collapsed = F.regexp_replace(strip_accents(upper), "  +", " ")
+    return F.call_function("btrim", collapsed, F.lit(" "))
 
 
 def whole_number(c: Column) -> Column:
@@ -84,7 +89,7 @@ def integer_text(c: Column) -> Column:
     return F.when(s.rlike("^[+-]?[0-9]+$"), s.try_cast("long"))
 
 
-_NUMBER_PREFIX = f"^{WHITESPACE_CLASS}*([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?)"
+_NUMBER_PREFIX = "^\\s*([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?)"
 
 
 def parse_coordinate(c: Column) -> Column:

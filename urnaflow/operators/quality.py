@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urnaflow.functions.text import normalize_key, parse_coordinate, strip_text, whole_number
-from urnaflow.operators.star import keyed_ballots, keyed_listings
+from urnaflow.operators.star import keyed_listings, resolve_place_ids
 
 
 def coordinate_quality(listings: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def late_section_arrivals(ballots: DataFrame) -> DataFrame:
 
 def vote_conservation_check(ballots: DataFrame, keys: DataFrame) -> DataFrame:
     """Per election year: input, matched and unmatched lines and votes."""
-    resolved = keyed_ballots(ballots).join(keys, ["place_key", "municipality_key"], "left")
+    resolved = resolve_place_ids(ballots, keys)
     matched = F.col("place_id").isNotNull()
     zero = F.lit(0).cast("long")
     out = resolved.groupBy(F.col("ano_eleicao").alias("election_year")).agg(

@@ -105,9 +105,34 @@ def keyed_ballots(ballots: DataFrame) -> DataFrame:
                   .withColumn("municipality_key", normalize_key(F.col("nm_municipio")))
 
 
-def resolve_place_ids(ballots: DataFrame, keys: DataFrame) -> DataFrame:
-    """Vote lines with the id of their place, null when none matches."""
-    return keyed_ballots(ballots).join(keys, ["place_key", "municipality_key"], "left")
+def name_pair_index(ballots: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each distinct raw (nm_local_votacao, nm_municipio) spelling pair with
+    its place id (null when no place matches).
+
+    Vote lines repeat a few thousand spellings millions of times, so keys are
+    computed once per spelling (the distinct is combined map-side) instead of
+    once per line."""
+    pairs = ballots.select("nm_local_votacao", "nm_municipio").distinct()
+    return keyed_ballots(pairs).join(keys, ["place_key", "municipality_key"], "left").select(
+        F.col("nm_local_votacao").alias("_pair_place"), F.col("nm_municipio").alias("_pair_muni"), "place_id")
+
+
+def resolve_place_ids(ballots: DataFrame, keys: DataFrame, matched: bool | None = None) -> DataFrame:
+    """Vote lines with the id of their place (null when none matches).
+
+    ``matched=True`` keeps only matched lines, ``False`` only unmatched ones.
+    The spelling index is small and broadcast after a size check; null names
+    compare equal, as the null key ``''`` does."""
+    index = name_pair_index(ballots, keys)
+    if matched is True:
+        index = index.where(F.col("place_id").isNotNull())
+    elif matched is False:
+        index = index.where(F.col("place_id").isNull())
+    index = broadcast_if_small(index, row_bytes=160)
+    cond = (F.col("nm_local_votacao").eqNullSafe(F.col("_pair_place"))
+            & F.col("nm_municipio").eqNullSafe(F.col("_pair_muni")))
+    how = "left" if matched is None else "inner"
+    return ballots.join(index, cond, how).drop("_pair_place", "_pair_muni")
 
 
 def fact_from_resolved(resolved: DataFrame) -> DataFrame:
@@ -125,18 +150,17 @@ def fact_from_resolved(resolved: DataFrame) -> DataFrame:
 
 def build_votes(ballots: DataFrame, keys: DataFrame) -> DataFrame:
     """The vote fact: one row per matched vote line, repeats included."""
-    return fact_from_resolved(keyed_ballots(ballots).join(keys, ["place_key", "municipality_key"], "inner"))
+    return fact_from_resolved(resolve_place_ids(ballots, keys, matched=True))
 
 
 def unmatched_lines(ballots: DataFrame, keys: DataFrame) -> DataFrame:
     """Vote lines whose place matches no listing, kept for correction."""
-    return keyed_ballots(ballots).join(keys, ["place_key", "municipality_key"], "left_anti").select(
-        *UNMATCHED_COLUMNS)
+    return resolve_place_ids(ballots, keys, matched=False).select(*UNMATCHED_COLUMNS)
 
 
 def matched_lines(ballots: DataFrame, keys: DataFrame) -> DataFrame:
     """Raw vote lines that match a place, with the place id."""
-    return keyed_ballots(ballots).join(keys, ["place_key", "municipality_key"], "inner")
+    return resolve_place_ids(ballots, keys, matched=True)
 
 
 def section_totals(votes: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def strip_sql(x: str) -> str:
 
 def coord_sql(x: str) -> str:
     num = (f"regexp_extract(regexp_replace({x}, '^([^,]*),', '\\1.'), "
-           f"'^{WS}*([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?)', 1)")
+           f"'^\\s*([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?)', 1)")
     return f"TRY_CAST(NULLIF({num}, '') AS DOUBLE)"
 
 
