@@ -135,8 +135,10 @@ def resolve_place_ids(ballots: DataFrame, keys: DataFrame, matched: bool | None
     return ballots.join(index, cond, how).drop("_pair_place", "_pair_muni")
 
 
-def fact_from_resolved(resolved: DataFrame) -> DataFrame:
+def fact_from_resolved(resolved: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Fact columns of resolved vote lines (plus any ``keep`` columns)."""
     return resolved.where(F.col("place_id").isNotNull()).select(
+        *(keep or []),
         F.col("place_id").cast("long"),
         F.col("ano_eleicao").cast("int").alias("election_year"),
         F.col("nr_turno").cast("int").alias("election_round"),

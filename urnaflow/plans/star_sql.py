@@ -106,3 +106,20 @@ SELECT place_id, count(*) AS rows FROM fact
 WHERE place_id IS NOT NULL AND place_id NOT IN (SELECT place_id FROM places)
 GROUP BY place_id
 """
+
+RESUME_STAR_LOAD_SQL = STAR_CTES + """
+SELECT election_year, count(*) AS lines, CAST(coalesce(sum(votes), 0) AS BIGINT) AS votes FROM fact GROUP BY ALL
+"""
+
+MUNICIPALITY_INDEX_SQL = STAR_CTES + """
+SELECT DISTINCT municipality_key FROM places WHERE place_id IN (SELECT place_id FROM matched)
+"""
+
+FULL_REFRESH_SQL = STAR_CTES + f"""
+, docs AS (
+  SELECT DISTINCT municipio, nome_local, coalesce(bairro, '') AS b, zona FROM detail
+  WHERE municipio IS NOT NULL AND nome_local IS NOT NULL AND numero_secao IS NOT NULL)
+SELECT (SELECT count(*) FROM places) AS places, (SELECT count(*) FROM fact) AS fact_rows,
+       (SELECT count(*) FROM unmatched) AS unmatched_lines, (SELECT count(*) FROM docs) AS compact_documents,
+       CAST(ceil((SELECT count(*) FROM docs) / 200) AS INTEGER) AS shards
+"""
