@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from urnaflow.operators import quality, requests, results, star
+from urnaflow.operators import fuzzy, quality, requests, results, star
 from urnaflow.plans.star_inputs import logged_selection, star_frames
 from urnaflow.sources import tables
 
@@ -131,3 +131,10 @@ def turnout_against_eligible(spark: SparkSession, tables_dir: str) -> DataFrame:
     sf = star_frames(spark, tables_dir)
     return results.turnout_against_eligible(sf.votes, sf.listings, sf.keys)
 
+
+
+def fuzzy_match_unmatched_places(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Most similar listed place (word-set Jaccard >= threshold, same
+    municipality key) for each vote-line spelling that matches no listing."""
+    sf = star_frames(spark, tables_dir)
+    return fuzzy.suggest_places(sf.ballots, sf.places, star.place_key_table(sf.places), threshold)
