@@ -18,24 +18,28 @@ from pyspark.sql import functions as F
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "position",
                     num_ranges: int | None = None) -> DataFrame:
     """Add ``name`` = 1..N following ``order``, which must be a total order
-    (tie-broken on unique columns) so that the numbering is deterministic."""
+    (tie-broken on unique columns) so that the numbering is deterministic.
+
+    Rows are range-partitioned on the order and sorted inside each range;
+    the index inside a range comes from ``monotonically_increasing_id`` (the
+    row's position in its sorted partition), so no extra shuffle is needed."""
     order = list(order)
     if not num_ranges:
         num_ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # An explicit range count keeps adaptive execution from coalescing the
     # ranges differently in the two branches below.
-    ranged = df.repartitionByRange(num_ranges, *order)
-    ranged = ranged.withColumn("_range", F.spark_partition_id())
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = df.repartitionByRange(num_ranges, *order).sortWithinPartitions(*order)
+    pid = F.spark_partition_id()
+    ranged = ranged.withColumn("_range", pid).withColumn(
+        "_local", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33) + 1)
+    counts = ranged.groupBy("_range").agg(F.max("_local").alias("_n"))
     # One row per range partition: bounded by the partition count, not the data.
     offsets = counts.select(
         "_range",
         (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     )
-    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     return (
-        ranged.withColumn("_local", local)
-        .join(F.broadcast(offsets), "_range")
+        ranged.join(F.broadcast(offsets), "_range")
         .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("long"))
         .drop("_range", "_local", "_offset")
     )

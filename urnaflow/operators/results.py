@@ -18,7 +18,8 @@ def place_attributes(places: DataFrame) -> DataFrame:
     """Small per-place side table for joins (broadcast when its size allows)."""
     return broadcast_if_small(places.select(
         "place_id", strip_text(F.col("municipality")).alias("municipality"), "latitude", "longitude",
-        is_plottable(F.col("latitude"), F.col("longitude")).alias("plottable")), row_bytes=96)
+        is_plottable(F.col("latitude"), F.col("longitude")).alias("plottable")), row_bytes=96,
+        materialize=False)
 
 
 def results_by_round(votes: DataFrame, places: DataFrame) -> DataFrame:

@@ -93,9 +93,15 @@ def place_key_table(places: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame, row_bytes: int = _KEY_ROW_BYTES,
-                       limit_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+                       limit_bytes: int = DEFAULT_BROADCAST_BYTES, materialize: bool = True) -> DataFrame:
     """Hint a broadcast only after checking the frame's size; beyond the limit
-    the planner keeps a shuffle join (with adaptive skew splitting)."""
+    the planner keeps a shuffle join (with adaptive skew splitting).
+
+    With ``materialize`` the frame is first written to the shared checkpoint
+    folder (``checkpoint``), so counting it and broadcasting it do not both
+    recompute it, and its lineage is cut."""
+    if materialize:
+        df = df.checkpoint(eager=True)
     rows = df.count()
     return F.broadcast(df) if rows * row_bytes <= limit_bytes else df
 
@@ -182,7 +188,7 @@ def vote_detail(places: DataFrame, votes: DataFrame) -> DataFrame:
     attrs = broadcast_if_small(places.select(
         "place_id", F.col("municipality").alias("municipio"), F.col("place_name").alias("nome_local"),
         F.col("neighborhood").alias("bairro"), F.col("zone").alias("zona"), "latitude", "longitude"),
-        row_bytes=256)
+        row_bytes=256, materialize=False)
     totals = section_totals(votes)
     return totals.join(attrs, "place_id", "inner").select(
         "place_id", "municipio", "nome_local", "bairro", "zona", "latitude", "longitude",

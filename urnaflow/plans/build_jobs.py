@@ -45,7 +45,7 @@ def write_votes(spark: SparkSession, ballots: DataFrame, places: DataFrame, out_
     """Resolve vote lines against stored places; write the fact and the
     quarantined unmatched lines (replacing both); return the fact read back."""
     require_columns(ballots, BALLOT_SOURCE_COLUMNS, "vote lines")
-    keys = star.broadcast_if_small(star.place_key_table(places))
+    keys = star.broadcast_if_small(star.place_key_table(places), materialize=False)
     sinks.replace_table(star.build_votes(ballots, keys), f"{out_dir}/votes")
     sinks.replace_table(star.unmatched_lines(ballots, keys), f"{out_dir}/unmatched_lines")
     return spark.read.parquet(f"{out_dir}/votes")

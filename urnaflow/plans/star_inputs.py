@@ -44,14 +44,15 @@ def star_frames(spark: SparkSession, tables_dir: str, listings: DataFrame | None
                 ballots: DataFrame | None = None) -> StarFrames:
     listings = listings if listings is not None else tables.place_listings(spark, tables_dir)
     ballots = ballots if ballots is not None else tables.ballot_counts(spark, tables_dir)
-    places = star.build_places(listings)
-    keys = star.broadcast_if_small(star.place_key_table(places))
+    # The dimension is small and read by every consumer: compute it once.
+    places = star.build_places(listings).checkpoint(eager=True)
+    keys = star.broadcast_if_small(star.place_key_table(places), materialize=False)
     return StarFrames(listings, ballots, places, keys)
 
 
 def star_from_tables(places: DataFrame, ballots: DataFrame, listings: DataFrame | None = None) -> StarFrames:
     """Star frames over an already built place dimension."""
-    keys = star.broadcast_if_small(star.place_key_table(places))
+    keys = star.broadcast_if_small(star.place_key_table(places), materialize=False)
     return StarFrames(listings, ballots, places, keys)
 
 
