@@ -209,3 +209,20 @@ def foreign_key_violations(votes: DataFrame, places: DataFrame) -> DataFrame:
     Fact ids are counted map-side first, so the anti join sees one row per id."""
     ids = votes.where(F.col("place_id").isNotNull()).groupBy("place_id").agg(F.count(F.lit(1)).alias("rows"))
     return ids.join(places.select("place_id"), "place_id", "left_anti")
+
+
+def line_detail(places: DataFrame, votes: DataFrame) -> DataFrame:
+    """Vote lines with place attributes, in the detail view's columns.
+
+    Sums, totals and distinct values over these rows equal those over the
+    detail view (which only pre-sums lines per section), so dashboard
+    answers read this form and skip the detail's shuffle: the plan is a scan,
+    a broadcast join and one partial aggregation."""
+    attrs = broadcast_if_small(places.select(
+        "place_id", F.col("municipality").alias("municipio"), F.col("place_name").alias("nome_local"),
+        F.col("neighborhood").alias("bairro"), F.col("zone").alias("zona"), "latitude", "longitude"),
+        row_bytes=256, materialize=False)
+    return votes.join(attrs, "place_id", "inner").select(
+        "place_id", "municipio", "nome_local", "bairro", "zona", "latitude", "longitude",
+        F.col("section").alias("numero_secao"), F.col("election_year").alias("ano_eleicao"),
+        F.col("office").alias("cargo"), F.col("candidate").alias("candidato"), F.col("votes").alias("total_votos"))

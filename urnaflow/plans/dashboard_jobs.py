@@ -15,12 +15,14 @@ from urnaflow.plans.star_inputs import logged_selection, star_frames
 
 
 def _detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star_frames(spark, tables_dir).detail
+    # Tallies, totals, markers and facets only sum or take distinct values,
+    # so they read vote lines with place attributes (no per-section shuffle).
+    return star_frames(spark, tables_dir).lines
 
 
 def vote_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Section totals per candidate with place attributes attached."""
-    return _detail(spark, tables_dir).select(*star.DETAIL_COLUMNS)
+    return star_frames(spark, tables_dir).detail.select(*star.DETAIL_COLUMNS)
 
 
 def selection_tally(spark: SparkSession, tables_dir: str, sel: Selection | None = None) -> DataFrame:

@@ -31,15 +31,15 @@ def results_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def municipal_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return results.municipal_results(star_frames(spark, tables_dir).detail)
+    return results.municipal_results(star_frames(spark, tables_dir).lines)
 
 
 def top_candidates_per_municipality(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    return results.top_candidates_per_municipality(star_frames(spark, tables_dir).detail, k)
+    return results.top_candidates_per_municipality(star_frames(spark, tables_dir).lines, k)
 
 
 def candidate_vote_share_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return results.candidate_vote_share_by_place(star_frames(spark, tables_dir).detail)
+    return results.candidate_vote_share_by_place(star_frames(spark, tables_dir).lines)
 
 
 def candidate_map_points(spark: SparkSession, tables_dir: str, candidate: str | None = None,
@@ -49,7 +49,7 @@ def candidate_map_points(spark: SparkSession, tables_dir: str, candidate: str |
     if candidate is None:
         sel = logged_selection(spark, tables_dir, ("candidate",), keep=("candidate", "year", "office"))
         candidate, year, office = sel.candidate or "", sel.year, sel.office
-    return results.candidate_map_points(star_frames(spark, tables_dir).detail, candidate, year, office)
+    return results.candidate_map_points(star_frames(spark, tables_dir).lines, candidate, year, office)
 
 
 def vote_density_grid(spark: SparkSession, tables_dir: str, cell_degrees: float = 0.1) -> DataFrame:
@@ -73,7 +73,7 @@ def shared_section_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return results.approx_distinct_candidates(star_frames(spark, tables_dir).detail)
+    return results.approx_distinct_candidates(star_frames(spark, tables_dir).lines)
 
 
 def approx_section_vote_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def request_log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def answer_filter_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests.answer_requests(tables.filter_requests(spark, tables_dir), star_frames(spark, tables_dir).detail)
+    return requests.answer_requests(tables.filter_requests(spark, tables_dir), star_frames(spark, tables_dir).lines)
 
 
 def turnout_against_eligible(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,6 +39,12 @@ class StarFrames:
     def detail(self) -> DataFrame:
         return star.vote_detail(self.places, self.votes)
 
+    @property
+    def lines(self) -> DataFrame:
+        """Line-level detail: the same sums and distinct values as ``detail``
+        without pre-summing per section."""
+        return star.line_detail(self.places, self.votes)
+
 
 def star_frames(spark: SparkSession, tables_dir: str, listings: DataFrame | None = None,
                 ballots: DataFrame | None = None) -> StarFrames:
