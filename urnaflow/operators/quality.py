@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urnaflow.functions.text import normalize_key, parse_coordinate, strip_text, whole_number
-from urnaflow.operators.star import keyed_listings, resolve_place_ids
+from urnaflow.operators.star import keyed_listings, resolve_place_ids, resolved_with_municipality_key
 
 
 def coordinate_quality(listings: DataFrame) -> DataFrame:
@@ -121,3 +121,18 @@ def normalized_match_keys(listings: DataFrame, ballots: DataFrame) -> DataFrame:
            .unionByName(ballots.select(F.lit("place").alias("kind"), F.col("nm_local_votacao").alias("raw")))
            .unionByName(ballots.select(F.lit("municipality").alias("kind"), F.col("nm_municipio").alias("raw"))))
     return raw.distinct().withColumn("key", normalize_key(F.col("raw")))
+
+
+def match_rate_by_municipality(ballots: DataFrame, keys: DataFrame) -> DataFrame:
+    """Per municipality key and election year: vote lines and votes, how many
+    resolve to a listed place, and the matched shares.  Low rates point at
+    municipalities whose listings are missing or spelled differently."""
+    resolved = resolved_with_municipality_key(ballots, keys)
+    matched = F.col("place_id").isNotNull()
+    zero = F.lit(0).cast("long")
+    out = resolved.groupBy("municipality_key", F.col("ano_eleicao").alias("election_year")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count(F.when(matched, True)).alias("matched_lines"),
+        F.coalesce(F.sum("qt_votos"), zero).alias("votes"),
+        F.coalesce(F.sum(F.when(matched, F.col("qt_votos"))), zero).alias("matched_votes"))
+    return out.withColumn("line_match_rate", F.col("matched_lines") / F.col("lines")).withColumn(
+        "vote_match_rate", F.when(F.col("votes") != 0, F.col("matched_votes") / F.col("votes")))

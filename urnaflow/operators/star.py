@@ -120,7 +120,8 @@ def name_pair_index(ballots: DataFrame, keys: DataFrame) -> DataFrame:
     once per line."""
     pairs = ballots.select("nm_local_votacao", "nm_municipio").distinct()
     return keyed_ballots(pairs).join(keys, ["place_key", "municipality_key"], "left").select(
-        F.col("nm_local_votacao").alias("_pair_place"), F.col("nm_municipio").alias("_pair_muni"), "place_id")
+        F.col("nm_local_votacao").alias("_pair_place"), F.col("nm_municipio").alias("_pair_muni"),
+        F.col("municipality_key").alias("_pair_muni_key"), "place_id")
 
 
 def resolve_place_ids(ballots: DataFrame, keys: DataFrame, matched: bool | None = None) -> DataFrame:
@@ -141,6 +142,12 @@ def resolve_place_ids(ballots: DataFrame, keys: DataFrame, matched: bool | None
     return ballots.join(index, cond, how).drop("_pair_place", "_pair_muni")
 
 
+def resolved_with_municipality_key(ballots: DataFrame, keys: DataFrame) -> DataFrame:
+    """``resolve_place_ids`` plus each line's municipality key, taken from the
+    spelling index rather than recomputed per line."""
+    return resolve_place_ids(ballots, keys).withColumnRenamed("_pair_muni_key", "municipality_key")
+
+
 def fact_from_resolved(resolved: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Fact columns of resolved vote lines (plus any ``keep`` columns)."""
     return resolved.where(F.col("place_id").isNotNull()).select(

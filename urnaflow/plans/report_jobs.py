@@ -138,3 +138,10 @@ def fuzzy_match_unmatched_places(spark: SparkSession, tables_dir: str, threshold
     municipality key) for each vote-line spelling that matches no listing."""
     sf = star_frames(spark, tables_dir)
     return fuzzy.suggest_places(sf.ballots, sf.places, star.place_key_table(sf.places), threshold)
+
+
+def match_rate_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of vote lines and votes resolving to a listed place, per
+    municipality key and year."""
+    sf = star_frames(spark, tables_dir)
+    return quality.match_rate_by_municipality(sf.ballots, sf.keys)

@@ -212,3 +212,16 @@ SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY votes DESC NU
        election_year NULLS LAST, office NULLS LAST, candidate NULLS LAST) AS INTEGER) AS position
 FROM t
 """
+
+MATCH_RATE_BY_MUNICIPALITY_SQL = STAR_CTES + """
+, r AS (
+  SELECT b.municipality_key, b.ano_eleicao, b.qt_votos, p.place_id FROM keyed_ballots b
+  LEFT JOIN places p USING (place_key, municipality_key))
+SELECT municipality_key, ano_eleicao AS election_year, count(*) AS lines, count(place_id) AS matched_lines,
+       CAST(coalesce(sum(qt_votos), 0) AS BIGINT) AS votes,
+       CAST(coalesce(sum(qt_votos) FILTER (WHERE place_id IS NOT NULL), 0) AS BIGINT) AS matched_votes,
+       count(place_id) / count(*) AS line_match_rate,
+       CASE WHEN coalesce(sum(qt_votos), 0) <> 0
+            THEN coalesce(sum(qt_votos) FILTER (WHERE place_id IS NOT NULL), 0) / sum(qt_votos) END AS vote_match_rate
+FROM r GROUP BY ALL
+"""
