@@ -67,3 +67,9 @@ def test_parse_coordinate(spark):
 def test_slug(spark):
     got = _apply(spark, slug, ["SÃO LOURÊNCIO DO MARAPUTÁ", "Olho D'Água", "  ", None])
     assert got == ["sao_lourencio_do_maraputa", "olho_d_agua", "", ""]
+
+
+def test_labels(spark):
+    from urnaflow.functions.text import section_label, zone_label
+    assert _apply(spark, zone_label, [24, None], "int") == ["Zona 24", None]
+    assert _apply(spark, section_label, [53], "int") == ["Seção 53"]

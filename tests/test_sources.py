@@ -117,3 +117,33 @@ def test_counts_match_python_csv_on_the_raw_table(spark, sf_small):
         n = len(header)
         want[r.path] = (len(rows), sum(len(f) > n for _, f in rows), sum(len(f) < n for _, f in rows))
     assert got == want
+
+
+def test_folder_scan_aligns_reordered_headers(spark):
+    import tempfile
+
+    from urnaflow.sources.csv_scan import MissingColumnError, csv_folder_scan
+    folder = tempfile.mkdtemp(prefix="csvscan-", dir="/tmp")
+    # Made-up listing files: reordered header, a long line, a short line.
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as f:
+        f.write('NAME,ZONA,LOCALIDADE\n"Escola ""X""",1,Vila\nB,2,Vila,extra\nC,3\n')
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as f:
+        f.write("localidade,name,zona,extra\nOutra,D,4,z\n")
+    rows = csv_folder_scan(spark, folder, ["NAME", "ZONA", "LOCALIDADE"]).select("name", "zona", "localidade")
+    assert sorted(tuple(r) for r in rows.collect()) == [("C", "3", None), ("D", "4", "Outra"),
+                                                        ('Escola "X"', "1", "Vila")]
+    with open(os.path.join(folder, "c.csv"), "w", encoding="utf-8") as f:
+        f.write("NAME,ZONA\nE,5\n")
+    try:
+        csv_folder_scan(spark, folder, ["NAME", "ZONA", "LOCALIDADE"])
+        raised = False
+    except MissingColumnError:
+        raised = True
+    assert raised
+    empty = tempfile.mkdtemp(prefix="csvscan-empty-", dir="/tmp")
+    try:
+        csv_folder_scan(spark, empty, ["NAME"])
+        raised = False
+    except Exception:
+        raised = True
+    assert raised

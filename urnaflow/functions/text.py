@@ -135,3 +135,13 @@ def blank_to_null(c: Column) -> Column:
     """Null when the stripped text is empty."""
     s = strip_text(c)
     return F.when(s != "", s)
+
+
+def zone_label(zone: Column) -> Column:
+    """Display label of a zone option, ``Zona 24``; null for no zone."""
+    return F.when(zone.isNotNull(), F.concat(F.lit("Zona "), zone.cast("string")))
+
+
+def section_label(section: Column) -> Column:
+    """Display label of a section option, ``Seção 53``; null for no section."""
+    return F.when(section.isNotNull(), F.concat(F.lit("Seção "), section.cast("string")))

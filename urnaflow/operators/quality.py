@@ -69,10 +69,21 @@ def namesake_place_merges(listings: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def repeated_vote_lines(ballots: DataFrame) -> DataFrame:
-    """Groups of lines of one file equal in every column but the line number."""
+    """Groups of lines of one file equal in every column but the line number.
+
+    Only (file, 64-bit row hash, line) is shuffled to find candidate groups;
+    the few lines in hash groups of two or more are then grouped on their
+    full values, so hash collisions cannot merge different lines."""
     cols = [c for c in ballots.columns if c != "source_line"]
-    groups = ballots.groupBy(*cols).agg(F.min("source_line").alias("first_line"),
-                                        F.count(F.lit(1)).alias("copies"))
+    others = [c for c in cols if c != "source_file"]
+    # Each value is wrapped in a struct so that nulls hash distinctly.
+    h = F.xxhash64(*[F.struct(F.col(c)) for c in others]).alias("_h")
+    hashed = ballots.select("source_file", h, "source_line")
+    candidates = hashed.groupBy("source_file", "_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    suspects = ballots.withColumn("_h", h).join(candidates.select("source_file", "_h"), ["source_file", "_h"],
+                                                "left_semi")
+    groups = suspects.groupBy(*cols).agg(F.min("source_line").alias("first_line"),
+                                         F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") >= 2).select("source_file", "first_line", "copies",
                                                      F.col("qt_votos").alias("votes"))
 
