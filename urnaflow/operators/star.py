@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from urnaflow.functions.text import normalize_key, parse_coordinate, point_geometry, whole_number
 from urnaflow.operators.ranking import global_position
+from urnaflow.session import materialize as materialize_frame
 
 PLACE_COLUMNS = ["place_id", "place_name", "zone", "municipality", "address", "neighborhood",
                  "latitude", "longitude", "geom"]
@@ -101,7 +102,7 @@ def broadcast_if_small(df: DataFrame, row_bytes: int = _KEY_ROW_BYTES,
     folder (``checkpoint``), so counting it and broadcasting it do not both
     recompute it, and its lineage is cut."""
     if materialize:
-        df = df.checkpoint(eager=True)
+        df = materialize_frame(df)
     rows = df.count()
     return F.broadcast(df) if rows * row_bytes <= limit_bytes else df
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from urnaflow.functions.text import integer_text, strip_text
 from urnaflow.operators import star
 from urnaflow.operators.selection import Selection
+from urnaflow.session import materialize
 from urnaflow.sources import tables
 
 
@@ -51,7 +52,7 @@ def star_frames(spark: SparkSession, tables_dir: str, listings: DataFrame | None
     listings = listings if listings is not None else tables.place_listings(spark, tables_dir)
     ballots = ballots if ballots is not None else tables.ballot_counts(spark, tables_dir)
     # The dimension is small and read by every consumer: compute it once.
-    places = star.build_places(listings).checkpoint(eager=True)
+    places = materialize(star.build_places(listings))
     keys = star.broadcast_if_small(star.place_key_table(places), materialize=False)
     return StarFrames(listings, ballots, places, keys)
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -29,20 +30,28 @@ def build_session(master: str | None = None, app_name: str = "urnaflow",
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    Jobs that cut lineage or stage intermediate tables write below it, so every
-    executor sees the same files.  It must be set on the session.
-    """
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    return found.rstrip("/")
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``, or
+    None when the session has none."""
+    found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return found.rstrip("/") if found else None
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder path below the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/urnaflow/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique folder for a job's own output: below the shared
+    checkpoint folder, else below the session's warehouse folder."""
+    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{root}/urnaflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several consumers.
+
+    With a checkpoint folder the result is written there and the lineage is
+    cut (``checkpoint``); without one it is persisted to memory and disk,
+    which executors recompute from the lineage if they are lost."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
