@@ -12,6 +12,8 @@ session's CSV parser column pruning off, which that rule needs.
 
 from __future__ import annotations
 
+import csv
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +34,31 @@ def list_csv_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> lis
     return sorted(r.path for r in listing.collect())
 
 
+HEADER_BYTES = 64 * 1024
+
+
 def _header(spark: SparkSession, path: str, encoding: str) -> tuple[str, ...]:
-    first = spark.read.option("encoding", encoding).option("escape", '"').csv(path).limit(1).collect()
-    return tuple((c or "").strip() for c in first[0]) if first else ()
+    """First line of a file, read as a bounded prefix (at most 64 KiB)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    stream = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
+    try:
+        bounded = jvm.org.apache.commons.io.input.BoundedInputStream(stream, HEADER_BYTES)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(bounded, encoding))
+        line = reader.readLine() or ""
+    finally:
+        stream.close()
+    line = line.lstrip("\ufeff")
+    if not line:
+        return ()
+    return tuple(f.strip() for f in next(csv.reader([line])))
+
+
+def headers_of(spark: SparkSession, paths: list[str], encoding: str, threads: int = 16) -> dict[str, tuple]:
+    """Headers of many files, read concurrently from the driver (a bounded
+    prefix per file, like a listing; no file body is read)."""
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        return dict(zip(paths, pool.map(lambda p: _header(spark, p, encoding), paths)))
 
 
 def csv_folder_scan(spark: SparkSession, folder: str, required: list[str], encoding: str = "UTF-8",
@@ -52,8 +76,8 @@ def csv_folder_scan(spark: SparkSession, folder: str, required: list[str], encod
     if not files:
         raise FileNotFoundError(f"no {glob} files in {folder}")
     groups: dict[tuple[str, ...], list[str]] = {}
-    for path in files:
-        groups.setdefault(_header(spark, path, encoding), []).append(path)
+    for path, header in headers_of(spark, files, encoding).items():
+        groups.setdefault(header, []).append(path)
     frames = []
     for header, paths in groups.items():
         upper = [h.upper() for h in header]
