@@ -120,6 +120,7 @@ def map_focus(detail: DataFrame, sel: Selection) -> DataFrame:
 
 
 def markers_public(markers: DataFrame) -> DataFrame:
+    """Marker columns shown on the map (drops the ordering helpers)."""
     return markers.select("place_id", "latitude", "longitude", "label", "sublabel", "votes")
 
 

@@ -34,6 +34,7 @@ def results_by_round(votes: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def municipal_totals(detail: DataFrame) -> DataFrame:
+    """Votes per stripped municipality, year, office and candidate."""
     return detail.groupBy(
         strip_text(F.col("municipio")).alias("municipality"), F.col("ano_eleicao").alias("election_year"),
         strip_text(F.col("cargo")).alias("office"), strip_text(F.col("candidato")).alias("candidate"),
@@ -81,6 +82,7 @@ def candidate_map_points(detail: DataFrame, candidate: str, year: int | None = N
 
 
 def grid_cells(lat, lng, cell_degrees: float):
+    """Map grid cell (x from longitude, y from latitude) of a point."""
     d = F.lit(float(cell_degrees))
     return F.floor(lng / d).cast("long"), F.floor(lat / d).cast("long")
 

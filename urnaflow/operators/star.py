@@ -108,6 +108,7 @@ def broadcast_if_small(df: DataFrame, row_bytes: int = _KEY_ROW_BYTES,
 
 
 def keyed_ballots(ballots: DataFrame) -> DataFrame:
+    """Vote lines with the match keys of their place and municipality names."""
     return ballots.withColumn("place_key", normalize_key(F.col("nm_local_votacao"))) \
                   .withColumn("municipality_key", normalize_key(F.col("nm_municipio")))
 

@@ -108,6 +108,7 @@ def load_star(spark: SparkSession, listings: DataFrame, ballots: DataFrame, out_
 
 
 def build_election_star(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the star from the raw tables and report what was loaded."""
     out_dir = out_dir or scratch_path(spark, "star")
     return load_star(spark, tables.place_listings(spark, tables_dir), tables.ballot_counts(spark, tables_dir),
                      out_dir)

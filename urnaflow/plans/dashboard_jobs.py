@@ -26,16 +26,19 @@ def vote_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def selection_tally(spark: SparkSession, tables_dir: str, sel: Selection | None = None) -> DataFrame:
+    """Ranked votes per year, office and candidate for a selection."""
     sel = sel if sel is not None else logged_selection(spark, tables_dir)
     return dashboard.selection_tally(_detail(spark, tables_dir), sel)
 
 
 def selection_total(spark: SparkSession, tables_dir: str, sel: Selection | None = None) -> DataFrame:
+    """Vote total of a selection, blank and spoiled votes included."""
     sel = sel if sel is not None else logged_selection(spark, tables_dir)
     return dashboard.selection_total(_detail(spark, tables_dir), sel)
 
 
 def place_tallies(spark: SparkSession, tables_dir: str, sel: Selection | None = None) -> DataFrame:
+    """Per-place tallies of a selection, shown when a marker is clicked."""
     sel = sel if sel is not None else logged_selection(spark, tables_dir)
     return dashboard.place_tallies(_detail(spark, tables_dir), sel)
 
@@ -48,38 +51,46 @@ def place_drilldown(spark: SparkSession, tables_dir: str, place_id: int = 1,
 
 
 def multi_level_tally(spark: SparkSession, tables_dir: str, sel: Selection | None = None) -> DataFrame:
+    """Per-place tallies, selection tally and total in one aggregation."""
     sel = sel if sel is not None else logged_selection(spark, tables_dir)
     return dashboard.multi_level_tally(_detail(spark, tables_dir), sel)
 
 
 def map_markers(spark: SparkSession, tables_dir: str, sel: Selection | None = None) -> DataFrame:
+    """Markers of plottable places with votes passing a selection."""
     sel = sel if sel is not None else logged_selection(spark, tables_dir)
     return dashboard.markers_public(dashboard.map_markers(_detail(spark, tables_dir), sel))
 
 
 def map_focus(spark: SparkSession, tables_dir: str, sel: Selection | None = None) -> DataFrame:
+    """Where the map centres for a selection, and its zoom."""
     sel = sel if sel is not None else logged_selection(spark, tables_dir)
     return dashboard.map_focus(_detail(spark, tables_dir), sel)
 
 
 def require_selection(spark: SparkSession, tables_dir: str, sel: Selection | None = None) -> DataFrame:
+    """The selection tally, refused (no rows) when no filter is set."""
     sel = sel if sel is not None else logged_selection(spark, tables_dir)
     return dashboard.require_selection(_detail(spark, tables_dir), sel)
 
 
 def plottable_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places whose coordinates are present and non-zero."""
     return dashboard.plottable_places(star_frames(spark, tables_dir).places)
 
 
 def facet_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year options, newest first."""
     return facets.facet_years(_detail(spark, tables_dir))
 
 
 def facet_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Municipality options, ascending."""
     return facets.facet_municipalities(_detail(spark, tables_dir))
 
 
 def facet_offices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Office options, ascending, case kept."""
     return facets.facet_offices(_detail(spark, tables_dir))
 
 
@@ -90,15 +101,18 @@ def facet_zones(spark: SparkSession, tables_dir: str, sel: Selection | None = No
 
 
 def facet_neighborhoods(spark: SparkSession, tables_dir: str, sel: Selection | None = None) -> DataFrame:
+    """Neighborhood options of the municipality of the first logged request naming one."""
     sel = sel if sel is not None else logged_selection(spark, tables_dir, ("municipality",))
     return facets.facet_neighborhoods(_detail(spark, tables_dir), sel)
 
 
 def facet_sections(spark: SparkSession, tables_dir: str, sel: Selection | None = None) -> DataFrame:
+    """Section options for that request's municipality, zone and neighborhood."""
     sel = sel if sel is not None else logged_selection(spark, tables_dir, ("municipality",))
     return facets.facet_sections(_detail(spark, tables_dir), sel)
 
 
 def facet_candidates(spark: SparkSession, tables_dir: str, sel: Selection | None = None) -> DataFrame:
+    """Candidate options for that request's municipality, year and office."""
     sel = sel if sel is not None else logged_selection(spark, tables_dir, ("municipality",))
     return facets.facet_candidates(_detail(spark, tables_dir), sel)

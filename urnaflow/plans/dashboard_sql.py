@@ -24,6 +24,7 @@ def _is_set(col: str) -> str:
 
 
 def selection_ctes(require: tuple[str, ...] = (), keep: tuple[str, ...] | None = None) -> str:
+    """CTE ``sel``: the replayed selection as one row of typed filter values."""
     conds = [f"(NOT {_is_set(rc)} OR regexp_full_match(trim({rc}), '[+-]?[0-9]+'))"
              for _, rc, _, is_text in _FILTERS if not is_text]
     if require:
@@ -43,6 +44,7 @@ def selection_ctes(require: tuple[str, ...] = (), keep: tuple[str, ...] | None =
 
 
 def passing_cte(only: tuple[str, ...] | None = None, name: str = "passing") -> str:
+    """CTE of detail rows passing the selection's (listed) filters."""
     conds = []
     for f, _, dc, is_text in _FILTERS:
         if only is not None and f not in only:

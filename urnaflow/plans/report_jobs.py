@@ -13,32 +13,39 @@ from urnaflow.sources import tables
 
 
 def unmatched_vote_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vote lines whose place matches no listing."""
     return star_frames(spark, tables_dir).unmatched
 
 
 def primary_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null or repeated place ids of the built dimension."""
     return star.primary_key_violations(star_frames(spark, tables_dir).places)
 
 
 def foreign_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact place ids missing from the dimension."""
     sf = star_frames(spark, tables_dir)
     return star.foreign_key_violations(sf.votes, sf.places)
 
 
 def results_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Municipal totals kept apart by round and ballot number."""
     sf = star_frames(spark, tables_dir)
     return results.results_by_round(sf.votes, sf.places)
 
 
 def municipal_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranked votes per municipality, year, office and candidate."""
     return results.municipal_results(star_frames(spark, tables_dir).lines)
 
 
 def top_candidates_per_municipality(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Top ``k`` names per municipality, year and office."""
     return results.top_candidates_per_municipality(star_frames(spark, tables_dir).lines, k)
 
 
 def candidate_vote_share_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each candidate's share of a place's votes per year and office."""
     return results.candidate_vote_share_by_place(star_frames(spark, tables_dir).lines)
 
 
@@ -53,75 +60,91 @@ def candidate_map_points(spark: SparkSession, tables_dir: str, candidate: str |
 
 
 def vote_density_grid(spark: SparkSession, tables_dir: str, cell_degrees: float = 0.1) -> DataFrame:
+    """Votes per map grid cell, year and office."""
     sf = star_frames(spark, tables_dir)
     return results.vote_density_grid(sf.votes, sf.places, cell_degrees)
 
 
 def municipality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places, sections, lines, votes and mappable places per municipality and year."""
     sf = star_frames(spark, tables_dir)
     return results.municipality_summary(sf.votes, sf.places)
 
 
 def places_without_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed places absent from every published document (no votes)."""
     sf = star_frames(spark, tables_dir)
     return results.places_without_votes(sf.places, sf.votes)
 
 
 def shared_section_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Section numbers used at several places of a municipality."""
     sf = star_frames(spark, tables_dir)
     return results.shared_section_numbers(sf.votes, sf.places)
 
 
 def approx_distinct_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct candidate names per municipality, year and office."""
     return results.approx_distinct_candidates(star_frames(spark, tables_dir).lines)
 
 
 def approx_section_vote_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of section totals."""
     sf = star_frames(spark, tables_dir)
     return results.approx_section_vote_quantiles(sf.votes, sf.places)
 
 
 def approx_top_candidates(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Statewide top-``k`` names per year and office."""
     return results.approx_top_candidates(star_frames(spark, tables_dir).votes, k)
 
 
 def coordinate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed coordinates of every listing row with quality flags."""
     return quality.coordinate_quality(tables.place_listings(spark, tables_dir))
 
 
 def place_listing_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places whose listing rows disagree across files."""
     sf = star_frames(spark, tables_dir)
     return quality.place_listing_conflicts(sf.listings, sf.keys)
 
 
 def namesake_place_merges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct places merged because they share a key within a file."""
     sf = star_frames(spark, tables_dir)
     return quality.namesake_place_merges(sf.listings, sf.keys)
 
 
 def repeated_vote_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vote lines repeated verbatim within a file."""
     return quality.repeated_vote_lines(tables.ballot_counts(spark, tables_dir))
 
 
 def late_section_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sections first delivered in a later re-totalization file."""
     return quality.late_section_arrivals(tables.ballot_counts(spark, tables_dir))
 
 
 def vote_conservation_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year: input, matched and unmatched lines and votes balance."""
     sf = star_frames(spark, tables_dir)
     return quality.vote_conservation_check(sf.ballots, sf.keys)
 
 
 def normalized_match_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw place or municipality spelling with its match key."""
     return quality.normalized_match_keys(tables.place_listings(spark, tables_dir),
                                          tables.ballot_counts(spark, tables_dir))
 
 
 def request_log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The request log with one row per request, wildcards as nulls."""
     return requests.request_log_dedup(tables.filter_requests(spark, tables_dir))
 
 
 def answer_filter_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranked tallies answering every logged request."""
     return requests.answer_requests(tables.filter_requests(spark, tables_dir), star_frames(spark, tables_dir).lines)
 
 

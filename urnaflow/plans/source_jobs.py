@@ -20,6 +20,7 @@ def detect_file_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required columns missing from each raw file's header."""
     return csv_files.check_required_columns(tables.source_files(spark, tables_dir))
 
 

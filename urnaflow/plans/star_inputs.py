@@ -49,6 +49,7 @@ class StarFrames:
 
 def star_frames(spark: SparkSession, tables_dir: str, listings: DataFrame | None = None,
                 ballots: DataFrame | None = None) -> StarFrames:
+    """Star frames built from the raw tables of ``tables_dir``."""
     listings = listings if listings is not None else tables.place_listings(spark, tables_dir)
     ballots = ballots if ballots is not None else tables.ballot_counts(spark, tables_dir)
     # The dimension is small and read by every consumer: compute it once.

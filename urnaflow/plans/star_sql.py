@@ -17,16 +17,19 @@ def key_sql(x: str) -> str:
 
 
 def strip_sql(x: str) -> str:
+    """DuckDB expression stripping surrounding whitespace."""
     return f"regexp_replace(CAST({x} AS VARCHAR), '^{WS}+|{WS}+$', '', 'g')"
 
 
 def coord_sql(x: str) -> str:
+    """DuckDB expression parsing coordinate text."""
     num = (f"regexp_extract(regexp_replace({x}, '^([^,]*),', '\\1.'), "
            f"'^\\s*([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?)', 1)")
     return f"TRY_CAST(NULLIF({num}, '') AS DOUBLE)"
 
 
 def zone_sql(x: str) -> str:
+    """DuckDB expression reading a whole-number zone."""
     d = f"TRY_CAST({x} AS DOUBLE)"
     return (f"CASE WHEN {d} IS NOT NULL AND NOT isnan({d}) AND {d} % 1 = 0 "
             f"AND {d} BETWEEN -2147483648 AND 2147483647 THEN CAST({d} AS INTEGER) END")

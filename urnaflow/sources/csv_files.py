@@ -56,6 +56,7 @@ def decode_content(content: Column) -> Column:
 
 
 def normalize_line_ends(text: Column) -> Column:
+    """Turn CRLF and CR line ends into LF."""
     return F.regexp_replace(text, _LINE_END, "\n")
 
 
@@ -89,6 +90,7 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 
 def file_kind(path: Column) -> Column:
+    """'place' or 'vote' by the file's incoming folder, else null."""
     return (F.when(path.startswith(PLACE_PREFIX), F.lit("place"))
             .when(path.startswith(VOTE_PREFIX), F.lit("vote")))
 

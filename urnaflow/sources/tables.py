@@ -24,6 +24,7 @@ FILTER_REQUESTS = "filter_requests"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -33,16 +34,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def place_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The polling-place listing rows."""
     return read_table(spark, tables_dir, PLACE_LISTINGS)
 
 
 def ballot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The section vote-count lines."""
     return read_table(spark, tables_dir, BALLOT_COUNTS)
 
 
 def source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw incoming CSV files."""
     return read_table(spark, tables_dir, SOURCE_FILES)
 
 
 def filter_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's filter-request log."""
     return read_table(spark, tables_dir, FILTER_REQUESTS)
