@@ -81,3 +81,15 @@ def test_facets_depend_only_on_their_filters(spark):
     assert values(facets.facet_sections(d, Selection(municipality="Vila", zone=2, year=1990))) == ["1", "2", "53"]
     assert values(facets.facet_candidates(d, Selection(municipality="Vila", year=2024, office="Prefeito",
                                                        zone=10))) == ["ANA", "TODOS", "VOTO NULO"]
+
+
+def test_dashboard_bundle(spark):
+    d = detail(spark)
+    out = dashboard.dashboard(d, Selection(municipality="Vila", year=2024))
+    assert out["total"].first().total_votes == 26
+    assert [r.place_id for r in out["focus"].collect()] == [1]
+    focused = dashboard.dashboard(d, Selection(municipality="Outra"), place_id=1)
+    assert "focus" not in focused
+    assert [r.votes for r in focused["results"].collect() if r.position is None] == [16]
+    empty = dashboard.dashboard(d, Selection())
+    assert all(df.count() == 0 for df in empty.values())

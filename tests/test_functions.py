@@ -73,3 +73,16 @@ def test_labels(spark):
     from urnaflow.functions.text import section_label, zone_label
     assert _apply(spark, zone_label, [24, None], "int") == ["Zona 24", None]
     assert _apply(spark, section_label, [53], "int") == ["Seção 53"]
+
+
+def test_point_geometry_and_wkb(spark):
+    import struct
+
+    from urnaflow.functions.text import point_geometry, point_wkb
+    df = spark.createDataFrame([(-42.5, -4.25), (None, -4.0), (0.0, 0.0)], "lng double, lat double")
+    rows = df.select(point_geometry(F.col("lng"), F.col("lat")).alias("g"),
+                     point_wkb(F.col("lng"), F.col("lat")).alias("w")).collect()
+    assert (rows[0].g.x, rows[0].g.y, rows[0].g.srid) == (-42.5, -4.25, 4326)
+    assert bytes(rows[0].w) == b"\x00" + struct.pack(">I", 1) + struct.pack(">dd", -42.5, -4.25)
+    assert rows[1].g is None and rows[1].w is None
+    assert rows[2].g is not None
