@@ -126,3 +126,18 @@ SELECT (SELECT count(*) FROM places) AS places, (SELECT count(*) FROM fact) AS f
        (SELECT count(*) FROM unmatched) AS unmatched_lines, (SELECT count(*) FROM docs) AS compact_documents,
        CAST(ceil((SELECT count(*) FROM docs) / 200) AS INTEGER) AS shards
 """
+
+
+def slug_sql(x: str) -> str:
+    """DuckDB expression of the file-name slug of ``x``."""
+    return (f"regexp_replace(regexp_replace(lower({key_sql(x)}), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g')")
+
+
+PUBLISH_MUNICIPALITY_FILES_SQL = STAR_CTES + f"""
+, d AS (SELECT {slug_sql('municipio')} AS slug, {strip_sql('municipio')} AS m, zona AS z,
+               {strip_sql('nome_local')} AS n, numero_secao AS s, total_votos FROM detail)
+SELECT slug, count(DISTINCT {{'m': m, 'z': z, 'n': n}}) AS documents,
+       count(DISTINCT {{'m': m, 'z': z, 'n': n, 's': s}}) AS sections,
+       CAST(coalesce(sum(total_votos), 0) AS BIGINT) AS votes
+FROM d GROUP BY slug
+"""
