@@ -141,3 +141,20 @@ SELECT slug, count(DISTINCT {{'m': m, 'z': z, 'n': n}}) AS documents,
        CAST(coalesce(sum(total_votos), 0) AS BIGINT) AS votes
 FROM d GROUP BY slug
 """
+
+READ_BACK_DOCUMENTS_SQL = STAR_CTES + f"""
+, docrows AS (
+  SELECT *, coalesce(bairro, '') AS kb FROM detail
+  WHERE municipio IS NOT NULL AND nome_local IS NOT NULL AND numero_secao IS NOT NULL)
+, docs AS (SELECT municipio, nome_local, kb, zona, min(place_id) AS mp FROM docrows GROUP BY ALL)
+, numbered AS (
+  SELECT *, row_number() OVER (ORDER BY municipio, nome_local, kb, zona NULLS LAST, mp) AS pos FROM docs)
+, firsts AS (SELECT n.*, p.latitude AS lat, p.longitude AS lng FROM numbered n JOIN places p ON p.place_id = n.mp)
+SELECT CAST((f.pos - 1) // 200 + 1 AS INTEGER) AS shard, {strip_sql('r.municipio')} AS m,
+       {strip_sql('r.nome_local')} AS n, {strip_sql('r.kb')} AS b, coalesce(CAST(r.zona AS VARCHAR), '') AS z,
+       f.lat, f.lng, CAST(r.numero_secao AS VARCHAR) AS sec, r.ano_eleicao AS year,
+       {strip_sql('r.cargo')} AS office, {strip_sql('r.candidato')} AS candidate, r.total_votos AS votes
+FROM docrows r JOIN firsts f
+  ON r.municipio = f.municipio AND r.nome_local = f.nome_local AND r.kb = f.kb
+ AND r.zona IS NOT DISTINCT FROM f.zona
+"""
