@@ -15,11 +15,11 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def drop_star_tables(spark: SparkSession, votes_table: str = "votes", places_table: str = "places") -> None:
-    """Drop the catalog tables or views of the star, the fact first (it
-    depends on the dimension).  Safe to repeat."""
+    """Drop the session views a previous load registered for the star, the
+    fact first (it depends on the dimension).  Safe to repeat; no stored data
+    is removed (the next load replaces the tables in full)."""
     for name in (votes_table, places_table):
-        spark.sql(f"DROP VIEW IF EXISTS {name}")
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(name)
 
 
 def write_fact_filter_layout(votes: DataFrame, path: str, files_per_partition_hint: int | None = None) -> None:
