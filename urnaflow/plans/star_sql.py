@@ -158,3 +158,8 @@ FROM docrows r JOIN firsts f
   ON r.municipio = f.municipio AND r.nome_local = f.nome_local AND r.kb = f.kb
  AND r.zona IS NOT DISTINCT FROM f.zona
 """
+
+EXPORT_STAR_TO_DATABASE_SQL = STAR_CTES + """
+SELECT 'places' AS table_name, count(*) AS rows FROM places
+UNION ALL SELECT 'votes', count(*) FROM fact
+"""
