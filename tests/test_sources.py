@@ -4,7 +4,6 @@ checked against a plain-Python reading of the same bytes."""
 from __future__ import annotations
 
 import csv
-import io
 import os
 from datetime import datetime
 
