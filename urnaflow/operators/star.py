@@ -93,18 +93,28 @@ def place_key_table(places: DataFrame) -> DataFrame:
     )
 
 
+def measured_bytes(df: DataFrame) -> int:
+    """Size of a frame's data: the characters of its text columns plus eight
+    bytes per other value and a per-row overhead, computed by one aggregate."""
+    text = [c for c, t in df.dtypes if t == "string"]
+    other = len(df.columns) - len(text)
+    agg = df.agg(F.count(F.lit(1)).alias("rows"),
+                 *[F.coalesce(F.sum(F.length(c)), F.lit(0)).alias(f"_t{i}") for i, c in enumerate(text)]).first()
+    return int(agg["rows"]) * (16 + 8 * other) + sum(int(agg[f"_t{i}"]) for i in range(len(text)))
+
+
 def broadcast_if_small(df: DataFrame, row_bytes: int = _KEY_ROW_BYTES,
                        limit_bytes: int = DEFAULT_BROADCAST_BYTES, materialize: bool = True) -> DataFrame:
-    """Hint a broadcast only after checking the frame's size; beyond the limit
+    """Hint a broadcast only after measuring the frame; beyond ``limit_bytes``
     the planner keeps a shuffle join (with adaptive skew splitting).
 
     With ``materialize`` the frame is first written to the shared checkpoint
-    folder (``checkpoint``), so counting it and broadcasting it do not both
-    recompute it, and its lineage is cut."""
+    folder (``checkpoint``), so measuring it and broadcasting it do not both
+    recompute it, and its lineage is cut.  ``row_bytes`` is kept for callers
+    that size tables by rows; the decision uses the measured bytes."""
     if materialize:
         df = materialize_frame(df)
-    rows = df.count()
-    return F.broadcast(df) if rows * row_bytes <= limit_bytes else df
+    return F.broadcast(df) if measured_bytes(df) <= limit_bytes else df
 
 
 def keyed_ballots(ballots: DataFrame) -> DataFrame:
