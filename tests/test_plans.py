@@ -6,6 +6,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from urnaflow.functions.text import normalize_key
@@ -49,3 +51,15 @@ def test_numbering_uses_many_tasks_and_is_exact(spark):
     rows = numbered.collect()
     assert sorted((r.k, r.pos) for r in rows) == [(i, i + 1) for i in range(5000)]
     assert numbered.rdd.getNumPartitions() > 1
+
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.integers(min_value=-50, max_value=50), max_size=60),
+       st.integers(min_value=1, max_value=9), st.integers(min_value=1, max_value=5))
+def test_numbering_is_1_to_n_whatever_the_partitioning(spark, keys, ranges, parts):
+    rows = [(k, i) for i, k in enumerate(keys)]
+    df = spark.createDataFrame(rows, "k int, i int").repartition(parts)
+    got = global_position(df, [F.col("k"), F.col("i")], "pos", num_ranges=ranges).collect()
+    want = {(k, i): n + 1 for n, (k, i) in enumerate(sorted(rows))}
+    assert len(got) == len(rows) and all(want[(r.k, r.i)] == r.pos for r in got)
