@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urnaflow.functions.text import normalize_key, parse_coordinate, strip_text, whole_number
-from urnaflow.operators.star import keyed_listings, resolve_place_ids, resolved_with_municipality_key
+from urnaflow.operators.star import (broadcast_if_small, keyed_listings, resolve_place_ids,
+                                     resolved_with_municipality_key)
 
 
 def coordinate_quality(listings: DataFrame) -> DataFrame:
@@ -93,7 +94,9 @@ def late_section_arrivals(ballots: DataFrame) -> DataFrame:
     main file, with the delay in whole days."""
     keys = ["ano_eleicao", "nm_municipio", "nr_zona", "nr_secao", "nr_turno"]
     first = ballots.groupBy(*keys).agg(F.min("dt_geracao").alias("first_generated"))
-    main = ballots.groupBy("ano_eleicao", "nm_municipio").agg(F.min("dt_geracao").alias("main_generated"))
+    # One row per municipality and year: small, broadcast after measuring it.
+    main = broadcast_if_small(
+        ballots.groupBy("ano_eleicao", "nm_municipio").agg(F.min("dt_geracao").alias("main_generated")))
     joined = first.join(main, (first.ano_eleicao.eqNullSafe(main.ano_eleicao))
                         & (first.nm_municipio.eqNullSafe(main.nm_municipio))).drop(main.ano_eleicao).drop(
         main.nm_municipio)

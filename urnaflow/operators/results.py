@@ -23,10 +23,11 @@ def place_attributes(places: DataFrame) -> DataFrame:
 
 
 def results_by_round(votes: DataFrame, places: DataFrame) -> DataFrame:
-    """Municipal totals kept apart by round and ballot number."""
-    per_place = votes.groupBy("place_id", "election_year", "election_round", "office",
-                              "candidate_number", "candidate").agg(F.sum("votes").alias("votes"))
-    joined = per_place.join(place_attributes(places), "place_id")
+    """Municipal totals kept apart by round and ballot number.
+
+    Place attributes join map-side (broadcast), so one aggregation with a
+    map-side partial step and a single shuffle produces the result."""
+    joined = votes.join(place_attributes(places), "place_id")
     return joined.groupBy(
         "municipality", "election_year", "election_round", strip_text(F.col("office")).alias("office"),
         "candidate_number", strip_text(F.col("candidate")).alias("candidate"),
