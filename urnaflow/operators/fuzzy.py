@@ -61,14 +61,16 @@ def suggest_places(ballots: DataFrame, places: DataFrame, keys: DataFrame,
     u = u.withColumn("words", _words(F.col("place_key")))
     p = keys.withColumn("rid", F.concat(F.lit("p|"), F.col("place_id").cast("string"))).withColumn(
         "words", _words(F.col("place_key")))
-    records = u.select("rid", "municipality_key", "words").unionByName(p.select("rid", "municipality_key", "words"))
+    # One record per key pair: several raw spellings can share one.
+    records = u.select("rid", "municipality_key", "words").unionByName(
+        p.select("rid", "municipality_key", "words")).dropDuplicates(["rid"])
     freq = records.select("municipality_key", F.explode("words").alias("word")).groupBy(
         "municipality_key", "word").agg(F.count(F.lit(1)).alias("df"))
     pre = _prefix(records, threshold, freq)
     up = pre.where(F.col("rid").startswith("u|")).withColumnRenamed("rid", "urid")
     pp = pre.where(F.col("rid").startswith("p|")).withColumnRenamed("rid", "prid")
     pairs = up.join(pp, ["municipality_key", "word"]).select("urid", "prid").distinct()
-    uw = u.select(F.col("rid").alias("urid"), F.col("words").alias("uw"))
+    uw = u.select(F.col("rid").alias("urid"), F.col("words").alias("uw")).dropDuplicates(["urid"])
     pw = p.select(F.col("rid").alias("prid"), F.col("words").alias("pw"), "place_id")
     scored = pairs.join(uw, "urid").join(pw, "prid").withColumn(
         "similarity", F.size(F.array_intersect("uw", "pw")) / F.size(F.array_union("uw", "pw")))
