@@ -136,13 +136,21 @@ def name_pair_index(ballots: DataFrame, keys: DataFrame) -> DataFrame:
         F.col("municipality_key").alias("_pair_muni_key"), "place_id")
 
 
-def resolve_place_ids(ballots: DataFrame, keys: DataFrame, matched: bool | None = None) -> DataFrame:
+def spelling_index(ballots: DataFrame, keys: DataFrame) -> DataFrame:
+    """``name_pair_index`` computed once (materialized) for several uses."""
+    return materialize_frame(name_pair_index(ballots, keys))
+
+
+def resolve_place_ids(ballots: DataFrame, keys: DataFrame, matched: bool | None = None,
+                      index: DataFrame | None = None) -> DataFrame:
     """Vote lines with the id of their place (null when none matches).
 
     ``matched=True`` keeps only matched lines, ``False`` only unmatched ones.
-    The spelling index is small and broadcast after a size check; null names
-    compare equal, as the null key ``''`` does."""
-    index = name_pair_index(ballots, keys)
+    The spelling index (pass one from ``spelling_index`` to share it) is
+    small and broadcast after a size check; null names compare equal, as the
+    null key ``''`` does."""
+    if index is None:
+        index = name_pair_index(ballots, keys)
     if matched is True:
         index = index.where(F.col("place_id").isNotNull())
     elif matched is False:
@@ -175,14 +183,14 @@ def fact_from_resolved(resolved: DataFrame, keep: list[str] | None = None) -> Da
     )
 
 
-def build_votes(ballots: DataFrame, keys: DataFrame) -> DataFrame:
+def build_votes(ballots: DataFrame, keys: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """The vote fact: one row per matched vote line, repeats included."""
-    return fact_from_resolved(resolve_place_ids(ballots, keys, matched=True))
+    return fact_from_resolved(resolve_place_ids(ballots, keys, matched=True, index=index))
 
 
-def unmatched_lines(ballots: DataFrame, keys: DataFrame) -> DataFrame:
+def unmatched_lines(ballots: DataFrame, keys: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Vote lines whose place matches no listing, kept for correction."""
-    return resolve_place_ids(ballots, keys, matched=False).select(*UNMATCHED_COLUMNS)
+    return resolve_place_ids(ballots, keys, matched=False, index=index).select(*UNMATCHED_COLUMNS)
 
 
 def matched_lines(ballots: DataFrame, keys: DataFrame) -> DataFrame:

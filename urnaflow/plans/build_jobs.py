@@ -46,8 +46,9 @@ def write_votes(spark: SparkSession, ballots: DataFrame, places: DataFrame, out_
     quarantined unmatched lines (replacing both); return the fact read back."""
     require_columns(ballots, BALLOT_SOURCE_COLUMNS, "vote lines")
     keys = star.broadcast_if_small(star.place_key_table(places), materialize=False)
-    sinks.replace_table(star.build_votes(ballots, keys), f"{out_dir}/votes")
-    sinks.replace_table(star.unmatched_lines(ballots, keys), f"{out_dir}/unmatched_lines")
+    index = star.spelling_index(ballots, keys)   # one scan of the spellings for both outputs
+    sinks.replace_table(star.build_votes(ballots, keys, index), f"{out_dir}/votes")
+    sinks.replace_table(star.unmatched_lines(ballots, keys, index), f"{out_dir}/unmatched_lines")
     return spark.read.parquet(f"{out_dir}/votes")
 
 
