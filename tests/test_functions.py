@@ -86,3 +86,9 @@ def test_point_geometry_and_wkb(spark):
     assert bytes(rows[0].w) == b"\x00" + struct.pack(">I", 1) + struct.pack(">dd", -42.5, -4.25)
     assert rows[1].g is None and rows[1].w is None
     assert rows[2].g is not None
+
+
+def test_composite_label_keeps_separators_in_values(spark):
+    from urnaflow.functions.text import composite_label
+    df = spark.createDataFrame([(2024, "ANA|B", None)], "y int, c string, z string")
+    assert df.select(composite_label(F.col("y"), F.col("c"), F.col("z")).alias("k")).first().k == "2024 | ANA|B | "

@@ -145,3 +145,11 @@ def zone_label(zone: Column) -> Column:
 def section_label(section: Column) -> Column:
     """Display label of a section option, ``Seção 53``; null for no section."""
     return F.when(section.isNotNull(), F.concat(F.lit("Seção "), section.cast("string")))
+
+
+def composite_label(*cols: Column, sep: str = " | ") -> Column:
+    """Several key columns joined into one display string.
+
+    Only for display: grouping and joining use the columns themselves (or a
+    struct), since joined strings can collide when a value holds ``sep``."""
+    return F.concat_ws(sep, *[F.coalesce(c.cast("string"), F.lit("")) for c in cols])

@@ -36,20 +36,22 @@ def keyed_listings(listings: DataFrame) -> DataFrame:
                    .withColumn("municipality_key", normalize_key(F.col("localidade")))
 
 
+def keep_first(df: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
+    """One row per ``keys``: the ``columns`` of the row that is first by
+    ``order`` (which should be unique within a key).
+
+    ``min_by`` is an aggregate with a map-side partial step, so a key that
+    holds a large share of the rows is reduced on every task before the
+    shuffle; ``dropDuplicates`` would keep an arbitrary row instead."""
+    first = F.min_by(F.struct(*columns), F.struct(*order))
+    return df.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.*")
+
+
 def first_listing_rows(listings: DataFrame) -> DataFrame:
-    """One row per key pair: the values of its first row by (source_file, source_line).
-
-    ``min_by`` is a hash aggregate with a map-side partial step, so a key that
-    holds a large share of the rows is reduced on every task before the shuffle.
-    """
-    keyed = keyed_listings(listings)
-    first = F.min_by(
-        F.struct("source_file", "source_line", "name", "zona", "localidade", "endereco", "bairro",
-                 "latitude", "longitude"),
-        F.struct("source_file", "source_line"),
-    )
-    return keyed.groupBy("place_key", "municipality_key").agg(first.alias("f")).select(
-        "place_key", "municipality_key", "f.*")
+    """One row per key pair: the values of its first row by (source_file, source_line)."""
+    return keep_first(keyed_listings(listings), ["place_key", "municipality_key"], ["source_file", "source_line"],
+                      ["source_file", "source_line", "name", "zona", "localidade", "endereco", "bairro",
+                       "latitude", "longitude"])
 
 
 def typed_place(df: DataFrame, with_keys: bool = False) -> DataFrame:
