@@ -63,3 +63,10 @@ def test_numbering_is_1_to_n_whatever_the_partitioning(spark, keys, ranges, part
     got = global_position(df, [F.col("k"), F.col("i")], "pos", num_ranges=ranges).collect()
     want = {(k, i): n + 1 for n, (k, i) in enumerate(sorted(rows))}
     assert len(got) == len(rows) and all(want[(r.k, r.i)] == r.pos for r in got)
+
+
+def test_raw_file_rows_need_no_shuffle(spark, sf_tiny):
+    from urnaflow.sources import csv_files
+    src = spark.read.parquet(os.path.join(sf_tiny, "source_files.parquet"))
+    plan = plan_of(csv_files.vote_file_rows(src))
+    assert "Exchange" not in plan and "Window" not in plan

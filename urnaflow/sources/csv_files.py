@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urnaflow.functions.text import integer_text, strip_text
@@ -77,16 +77,25 @@ def decoded_files(files: DataFrame) -> DataFrame:
                         decode_content(F.col("content")).alias("text"))
 
 
+def _line_arrays(files: DataFrame) -> DataFrame:
+    """Per file: its lines as an array and the number of lines up to the last
+    non-blank one (trailing blank lines, including the empty piece after a
+    final line end, are not lines).  Computed inside the file's row, so no
+    line is shuffled."""
+    dec = decoded_files(files)
+    arr = F.split(F.col("text"), _LINE_END)
+    from_end = F.array_position(F.transform(F.reverse(arr), lambda x: x != ""), F.lit(True))
+    last = F.when(from_end > 0, F.size(arr) - from_end + 1).otherwise(F.lit(0))
+    return dec.select("path", arr.alias("lines"), last.cast("int").alias("n_lines"))
+
+
 def file_lines(files: DataFrame) -> DataFrame:
     """One row per line: (path, line_no from 1, line).  Trailing blank lines
     (including the empty piece after a final line end) are dropped."""
-    dec = decoded_files(files)
-    lines = dec.select("path", F.posexplode(F.split(F.col("text"), _LINE_END)).alias("pos", "line"))
-    lines = lines.select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-    last = Window.partitionBy("path")
-    # The window is per file: bounded by one file's lines, already one row upstream.
-    last_nonblank = F.max(F.when(F.col("line") != "", F.col("line_no"))).over(last)
-    return lines.withColumn("_last", last_nonblank).where(F.col("line_no") <= F.col("_last")).drop("_last")
+    arrays = _line_arrays(files)
+    lines = arrays.select("path", "n_lines", F.posexplode("lines").alias("pos", "line"))
+    return lines.where(F.col("pos") < F.col("n_lines")).select(
+        "path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
 def file_kind(path: Column) -> Column:
@@ -125,11 +134,22 @@ def field_counts(line: Column) -> Column:
 
 def data_lines(files: DataFrame) -> DataFrame:
     """Data lines with their file's header: (path, kind, header, line_no,
-    line, n_fields, n_header).  Files without a header line give no rows."""
-    h = headers(files).where(F.col("header").isNotNull())
-    lines = file_lines(files).where(F.col("line_no") > 1)
-    joined = lines.join(h, "path")
-    return joined.withColumn("n_fields", field_counts(F.col("line"))).withColumn("n_header", F.size("header"))
+    line, n_fields, n_header).  Files without a header line give no rows.
+
+    The header is taken from the file's own row before its lines are
+    exploded, so there is no join back on the path (a file holding most of
+    the lines would make that join skewed)."""
+    arrays = _line_arrays(files)
+    first = F.col("lines")[0]
+    names = F.transform(parse_fields(first), lambda x: F.upper(strip_text(F.coalesce(x, F.lit("")))))
+    with_header = arrays.select(
+        "path", file_kind(F.col("path")).alias("kind"), "lines", "n_lines",
+        F.when(F.coalesce(first, F.lit("")) != "", names).alias("header"))
+    lines = with_header.where(F.col("header").isNotNull()).select(
+        "path", "kind", "header", "n_lines", F.posexplode("lines").alias("pos", "line"))
+    lines = lines.where((F.col("pos") >= 1) & (F.col("pos") < F.col("n_lines"))).select(
+        "path", "kind", "header", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    return lines.withColumn("n_fields", field_counts(F.col("line"))).withColumn("n_header", F.size("header"))
 
 
 def bad_line_counts(files: DataFrame) -> DataFrame:
