@@ -81,8 +81,9 @@ def repeated_vote_lines(ballots: DataFrame) -> DataFrame:
     h = F.xxhash64(*[F.struct(F.col(c)) for c in others]).alias("_h")
     hashed = ballots.select("source_file", h, "source_line")
     candidates = hashed.groupBy("source_file", "_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-    suspects = ballots.withColumn("_h", h).join(candidates.select("source_file", "_h"), ["source_file", "_h"],
-                                                "left_semi")
+    # Usually few: broadcast after measuring, so the lines are not shuffled for the semi-join.
+    candidates = broadcast_if_small(candidates.select("source_file", "_h"))
+    suspects = ballots.withColumn("_h", h).join(candidates, ["source_file", "_h"], "left_semi")
     groups = suspects.groupBy(*cols).agg(F.min("source_line").alias("first_line"),
                                          F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") >= 2).select("source_file", "first_line", "copies",
