@@ -75,14 +75,13 @@ def transcode_source_files(spark: SparkSession, tables_dir: str, out_dir: str |
     sources, mirroring their sub-folders); return (path, charset, text, lines).
 
     Files go through Spark's committed writer (temporary names until the task
-    commits), so a retried task leaves no partial file."""
+    commits), so a retried task leaves no partial file; each written file's
+    bytes are the UTF-8 encoding of ``text``."""
     out_dir = out_dir or scratch_path(spark, "utf8")
     src = tables.source_files(spark, tables_dir)
     converted = csv_files.transcoded(src)
     target = F.regexp_replace(F.col("path"), r"^(.*?)(\.[^./]*)?$", "$1_utf8$2")
-    # The text writer ends every row with LF, so a file's final LF is left to it.
-    body = F.regexp_replace(F.col("text"), "\n$", "")
-    staged = converted.select(F.hex(F.encode(target, "UTF-8")).alias("target"), body.alias("value"),
+    staged = converted.select(F.hex(F.encode(target, "UTF-8")).alias("target"), F.col("text").alias("value"),
                               (F.length("text") > 0).alias("non_empty"))
     file_sink.write_named_texts(staged, out_dir, lambda h: binascii.unhexlify(h).decode("utf-8"))
     return converted
