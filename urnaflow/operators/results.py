@@ -117,7 +117,8 @@ def municipality_summary(votes: DataFrame, places: DataFrame) -> DataFrame:
 
 def places_without_votes(places: DataFrame, votes: DataFrame) -> DataFrame:
     """Listed places with no matched vote line."""
-    used = votes.select("place_id").distinct()
+    # At most one row per place: measured, then broadcast.
+    used = broadcast_if_small(votes.select("place_id").distinct())
     return places.join(used, "place_id", "left_anti").select("place_id", "place_name", "municipality")
 
 
@@ -191,5 +192,6 @@ def turnout_against_eligible(votes: DataFrame, listings: DataFrame, keys: DataFr
     cast = votes.where(F.col("election_round") == 1).groupBy(
         "place_id", "election_year", strip_text(F.col("office")).alias("office")).agg(
         F.sum("votes").alias("votes"))
-    out = cast.join(per_year, ["place_id", "election_year"], "left")
+    # One row per place and listing year: measured, then broadcast.
+    out = cast.join(broadcast_if_small(per_year), ["place_id", "election_year"], "left")
     return out.withColumn("turnout", F.when(F.col("eligible") > 0, F.col("votes") / F.col("eligible")))
