@@ -82,9 +82,14 @@ def logged_selection(spark: SparkSession, tables_dir: str, require: tuple[str, .
     Takes the first request (lowest request_id) that sets every filter in
     ``require`` (or at least one filter when ``require`` is empty) and whose
     number filters are integers, keeping the filters in ``keep``.  Reads one
-    row to the driver.
+    row to the driver.  Without a request log the selection is empty.
     """
-    req = tables.filter_requests(spark, tables_dir)
+    path = tables.table_path(tables_dir, tables.FILTER_REQUESTS)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return Selection()
+    req = spark.read.parquet(path)
 
     def is_set(col: str):
         return F.col(col).isNotNull() & (F.col(col) != "TODOS")
