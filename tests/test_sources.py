@@ -161,3 +161,20 @@ def test_transcoded_files_hold_exactly_the_text(spark):
     for path, text in items:
         with open(os.path.join(out, path), "rb") as f:
             assert f.read() == text.encode("utf-8")
+
+
+def test_folder_scan_refuses_unsupported_charsets_clearly(spark):
+    import tempfile
+
+    from urnaflow.sources.csv_scan import csv_folder_scan
+    folder = tempfile.mkdtemp(prefix="csvscan-cp-", dir="/tmp")
+    with open(os.path.join(folder, "a.csv"), "wb") as f:
+        f.write("NAME,ZONA\r\nJoão,1\r\n".encode("cp1252"))
+    try:
+        csv_folder_scan(spark, folder, ["NAME", "ZONA"], encoding="windows-1252")
+        message = ""
+    except ValueError as e:
+        message = str(e)
+    assert "UTF-8" in message
+    rows = csv_folder_scan(spark, folder, ["NAME", "ZONA"], encoding="iso-8859-1").collect()
+    assert [(r.name, r.zona) for r in rows] == [("João", "1")]

@@ -35,6 +35,8 @@ def list_csv_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> lis
 
 
 HEADER_BYTES = 64 * 1024
+# Charsets Spark's CSV reader accepts without legacy settings.
+SPARK_CHARSETS = {"utf-8", "iso-8859-1", "us-ascii", "utf-16", "utf-16be", "utf-16le", "utf-32"}
 
 
 def _header(spark: SparkSession, path: str, encoding: str) -> tuple[str, ...]:
@@ -69,6 +71,9 @@ def csv_folder_scan(spark: SparkSession, folder: str, required: list[str], encod
     (source_file, source_order) orders rows as the files list them.
 
     Fails when there is no file, or when a file lacks a required column."""
+    if encoding.lower() not in SPARK_CHARSETS and spark.conf.get("spark.sql.legacy.javaCharsets", "false") != "true":
+        raise ValueError(f"Spark's CSV reader does not read {encoding}; convert the files to UTF-8 first "
+                         "(see transcode_source_files) or enable spark.sql.legacy.javaCharsets")
     # With parser column pruning, a line with too many fields is only seen
     # as malformed when every column is parsed; the drop rule needs that.
     spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
