@@ -70,3 +70,9 @@ def test_raw_file_rows_need_no_shuffle(spark, sf_tiny):
     src = spark.read.parquet(os.path.join(sf_tiny, "source_files.parquet"))
     plan = plan_of(csv_files.vote_file_rows(src))
     assert "Exchange" not in plan and "Window" not in plan
+
+
+def test_top_k_reports_limit_groups_before_the_shuffle(spark, sf_tiny):
+    from urnaflow.plans import report_jobs
+    for job in (report_jobs.top_candidates_per_municipality, report_jobs.approx_top_candidates):
+        assert "WindowGroupLimit" in plan_of(job(spark, sf_tiny))
