@@ -36,14 +36,22 @@ LATIN = st.text(alphabet=st.characters(min_codepoint=0x20, max_codepoint=0x24F,
 SPACES = st.sampled_from([" ", "  ", "\t", " ", "　", "\n"])
 
 
+def python_fold(s):
+    """Accent folding and whitespace collapsing as plain Python does them."""
+    s = "".join(c for c in unicodedata.normalize("NFD", s) if unicodedata.category(c) != "Mn")
+    return " ".join(s.split())
+
+
 @settings(max_examples=30, deadline=None)
 @given(st.lists(st.tuples(LATIN, SPACES), max_size=5))
 def test_key_matches_python_and_is_idempotent(spark, parts):
     text = "".join(a + b for a, b in parts)
     got = _apply(spark, normalize_key, [text])[0]
-    # Python's upper() of a few letters (for example 'ŉ') differs from Java's;
-    # compare on text whose upper-casing agrees.
-    if text.upper() == "".join(c.upper() for c in text):
+    # Upper-casing follows the JVM's Unicode tables, which can be newer than
+    # Python's (for example for U+019B); fold Spark's own upper-cased text.
+    upper = _apply(spark, F.upper, [text])[0]
+    assert got == python_fold(upper)
+    if text.upper() == upper:
         assert got == python_key(text)
     again = _apply(spark, normalize_key, [got])[0]
     assert again == got
