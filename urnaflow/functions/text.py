@@ -64,7 +64,9 @@ def normalize_key(c: Column) -> Column:
 
     Null becomes ``''``; the text is upper-cased (``ß`` becomes ``SS``),
     accents are removed, runs of whitespace become one space and the ends are
-    trimmed.  Punctuation, ``º`` and ``ª`` stay.
+    trimmed.  Punctuation, ``º`` and ``ª`` stay.  Upper-casing follows the
+    JVM's Unicode tables, which for a few rare letters (such as U+019B) are
+    newer than those of a given Python release.
     """
     upper = F.upper(F.coalesce(c.cast("string"), F.lit("")))
     collapsed = F.regexp_replace(strip_accents(upper), "  +", " ")
