@@ -33,7 +33,7 @@ _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_NAMES = {b: chr(b) for b in _PRINTABLE} | {
     b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 #: Words whose ids a worker remembers, and the longest such word in bytes; longer ones are encoded each time.
-CACHED_WORDS, CACHED_BYTES = 400_000, 48
+CACHED_WORDS, CACHED_BYTES = 200_000, 48
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary"
 
 
