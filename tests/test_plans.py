@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -76,3 +77,17 @@ def test_top_k_reports_limit_groups_before_the_shuffle(spark, sf_tiny):
     from urnaflow.plans import report_jobs
     for job in (report_jobs.top_candidates_per_municipality, report_jobs.approx_top_candidates):
         assert "WindowGroupLimit" in plan_of(job(spark, sf_tiny))
+
+
+@pytest.mark.parametrize("partitions", ["8", "200"])
+def test_positions_stay_dense_for_branches_with_different_columns(spark, partitions):
+    """Enough rows that the sampled range boundaries of two shuffles differ."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        rows = spark.range(300_000).select(F.sha2(F.col("id").cast("string"), 256).alias("name"), F.lit("x").alias("other"))
+        numbered = global_position(rows, [F.col("name")], name="n")
+        found = numbered.agg(F.countDistinct("n").alias("distinct"), F.min("n").alias("low"), F.max("n").alias("high"))
+        assert tuple(found.first()) == (300_000, 1, 300_000)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

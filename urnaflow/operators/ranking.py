@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from urnaflow.session import materialize
+
 
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "position",
                     num_ranges: int | None = None) -> DataFrame:
@@ -26,12 +28,12 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     order = list(order)
     if not num_ranges:
         num_ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # An explicit range count keeps adaptive execution from coalescing the
-    # ranges differently in the two branches below.
     ranged = df.repartitionByRange(num_ranges, *order).sortWithinPartitions(*order)
     pid = F.spark_partition_id()
-    ranged = ranged.withColumn("_range", pid).withColumn(
-        "_local", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33) + 1)
+    # Stored before it is used twice: each range shuffle samples its own
+    # boundaries, so counts and rows must come from the same one.
+    ranged = materialize(ranged.withColumn("_range", pid).withColumn(
+        "_local", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33) + 1))
     counts = ranged.groupBy("_range").agg(F.max("_local").alias("_n"))
     # One row per range partition: bounded by the partition count, not the data.
     offsets = counts.select(
