@@ -29,8 +29,9 @@ VOTE_REQUIRED = ["ANO_ELEICAO", "NR_TURNO", "NR_SECAO", "DS_CARGO", "NR_VOTAVEL"
 VOTE_INTEGER_COLUMNS = {"ANO_ELEICAO": "int", "NR_TURNO": "int", "NR_SECAO": "int", "NR_VOTAVEL": "int",
                         "QT_VOTOS": "long"}
 
-# Split on commas that are followed by an even number of quotes (outside quotes).
-_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field with the comma before it: quoted, with doubled quotes inside, or anything up to the next comma.  The
+# possessive loops run without recursion, however long the field is.
+_FIELD = ',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 _LINE_END = "\r\n|\r|\n"
 
 
@@ -60,6 +61,12 @@ def normalize_line_ends(text: Column) -> Column:
     return F.regexp_replace(text, _LINE_END, "\n")
 
 
+def _raw_fields(line: Column) -> Column:
+    """The fields of a CSV line as written.  A quote inside a field that does
+    not start with one is an ordinary character."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
+
+
 def parse_fields(line: Column) -> Column:
     """A CSV line as array<string>: quotes removed, doubled quotes unescaped,
     empty fields null."""
@@ -68,7 +75,7 @@ def parse_fields(line: Column) -> Column:
         inner = F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
         value = F.when(quoted, inner).otherwise(f)
         return F.when(value != "", value)
-    return F.transform(F.split(line, _FIELD_SPLIT), unquote)
+    return F.transform(_raw_fields(line), unquote)
 
 
 def decoded_files(files: DataFrame) -> DataFrame:
@@ -128,8 +135,7 @@ def check_required_columns(files: DataFrame) -> DataFrame:
 
 def field_counts(line: Column) -> Column:
     """Number of fields of a line, quoted commas counted as text."""
-    unquoted = F.regexp_replace(line, '"(?:[^"]|"")*"', "")
-    return (F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1).cast("int")
+    return F.size(_raw_fields(line))
 
 
 def data_lines(files: DataFrame) -> DataFrame:
@@ -201,7 +207,7 @@ def vote_file_rows(files: DataFrame) -> DataFrame:
     cols = []
     for name in VOTE_REQUIRED:
         c = F.col(name.lower())
-        cols.append(integer_text(c).cast(VOTE_INTEGER_COLUMNS[name]).alias(name.lower())
+        cols.append(integer_text(c).try_cast(VOTE_INTEGER_COLUMNS[name]).alias(name.lower())
                     if name in VOTE_INTEGER_COLUMNS else c)
     out = rows.select("path", "source_line", *cols)
     return out.select("path", "source_line", "ano_eleicao", "nr_turno", "nr_secao", "ds_cargo", "nr_votavel",
