@@ -23,17 +23,17 @@ def drop_star_tables(spark: SparkSession, votes_table: str = "votes", places_tab
 
 
 def write_fact_filter_layout(votes: DataFrame, path: str, files_per_partition_hint: int | None = None) -> None:
-    """Store the fact partitioned by election year and office, rows ordered
-    by candidate inside each file, so equality filters on year and office
-    prune directories and a candidate filter skips row groups.
+    """Store the fact partitioned by election year, with rows ordered by
+    office and candidate, so a year filter prunes directories, and filters on
+    office or candidate skip files and row groups by their statistics.
 
-    Rows are range-partitioned on (year, office, candidate) before the write:
-    a large (year, office) is split over several tasks by candidate instead of
-    landing on one task, and each task writes only a few directories."""
+    Office stays an ordinary column, because a directory name cannot tell an
+    empty value from a missing one.  The ranges go down to place and section,
+    so a candidate with many rows is spread over several tasks."""
     n = files_per_partition_hint or int(votes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = votes.repartitionByRange(n, "election_year", "office", "candidate").sortWithinPartitions(
-        "election_year", "office", "candidate")
-    laid.write.mode("overwrite").partitionBy("election_year", "office").option(
+    order = ["election_year", "office", "candidate", "place_id", "section"]
+    laid = votes.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    laid.write.mode("overwrite").partitionBy("election_year").option(
         "parquet.bloom.filter.enabled#candidate", "true").parquet(path)
 
 
