@@ -7,6 +7,8 @@ lines lost in the load.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,18 +112,19 @@ def late_section_arrivals(ballots: DataFrame) -> DataFrame:
         F.floor(delay_us / F.lit(day_us)).cast("int").alias("delay_days"))
 
 
-def vote_conservation_check(ballots: DataFrame, keys: DataFrame) -> DataFrame:
-    """Per election year: input, matched and unmatched lines and votes."""
-    resolved = resolve_place_ids(ballots, keys)
-    matched = F.col("place_id").isNotNull()
-    zero = F.lit(0).cast("long")
-    out = resolved.groupBy(F.col("ano_eleicao").alias("election_year")).agg(
-        F.count(F.lit(1)).alias("input_lines"),
-        F.count(F.when(matched, True)).alias("matched_lines"),
-        F.count(F.when(~matched, True)).alias("unmatched_lines"),
-        F.coalesce(F.sum("qt_votos"), zero).alias("input_votes"),
-        F.coalesce(F.sum(F.when(matched, F.col("qt_votos"))), zero).alias("matched_votes"),
-        F.coalesce(F.sum(F.when(~matched, F.col("qt_votos"))), zero).alias("unmatched_votes"))
+def vote_conservation_check(ballots: DataFrame, votes: DataFrame, unmatched: DataFrame) -> DataFrame:
+    """Per election year: lines and votes of the raw table, of the vote fact
+    and of the unmatched lines, each counted in its own table, so that a line
+    lost or doubled on the way shows."""
+    def totals(df: DataFrame, year: str, value: str, name: str) -> DataFrame:
+        return df.groupBy(F.col(year).alias("election_year")).agg(
+            F.count(F.lit(1)).alias(f"{name}_lines"), F.coalesce(F.sum(value), F.lit(0)).alias(f"{name}_votes"))
+
+    parts = [totals(ballots, "ano_eleicao", "qt_votos", "input"), totals(votes, "election_year", "votes", "matched"),
+             totals(unmatched, "ano_eleicao", "qt_votos", "unmatched")]
+    counts = [f"{name}_{what}" for what in ("lines", "votes") for name in ("input", "matched", "unmatched")]
+    out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("election_year").agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts))
     balanced = (F.col("input_lines") == F.col("matched_lines") + F.col("unmatched_lines")) & (
         F.col("input_votes") == F.col("matched_votes") + F.col("unmatched_votes"))
     return out.withColumn("balanced", balanced)
