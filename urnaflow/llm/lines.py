@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from urnaflow.llm.shared import id_and_text
 from urnaflow.operators.star import broadcast_if_small
@@ -20,7 +21,7 @@ from urnaflow.session import materialize
 WINDOW = 3
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
     """The texts without the lines whose numbers are listed."""
     def cut(text: str | None, numbers: np.ndarray | None) -> str | None:
