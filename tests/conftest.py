@@ -12,7 +12,8 @@ import pytest
 
 from urnaflow.session import build_session
 
-TABLES = ["place_listings", "ballot_counts", "source_files", "filter_requests"]
+TABLES = ["place_listings", "ballot_counts", "source_files", "filter_requests", "candidacies",
+          "place_name_reviews"]
 
 
 def data_root() -> str:

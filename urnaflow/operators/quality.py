@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urnaflow.functions.text import normalize_key, parse_coordinate, strip_text, whole_number
@@ -33,6 +33,29 @@ def coordinate_quality(listings: DataFrame) -> DataFrame:
                       comma.alias("comma"), (~missing & ~zero).alias("plottable"))
 
 
+def _recap_value(description: Column, key: str) -> Column:
+    """The trimmed value of the first ``KEY: value`` part of a description
+    whose parts are separated by ``<br>``; null without such a part."""
+    parts = F.filter(F.split(description, "<br>"), lambda part: part.startswith(f"{key}:"))
+    return strip_text(F.substr(F.get(parts, F.lit(0)), F.lit(len(key) + 2)))
+
+
+def repaired_listings(listings: DataFrame) -> DataFrame:
+    """Every listing row with its zone and eligible voters, taken from the
+    recap in its description where the row's own value is missing or damaged.
+
+    ``qtd_aptos`` alone is trusted only when written like ``'235.0'``: counts
+    of 1,000 and more may have lost digits (``'2'`` for 2,000)."""
+    own = whole_number(F.col("zona"))
+    recap = whole_number(_recap_value(F.col("description"), "ZONA"))
+    voters = F.translate(_recap_value(F.col("description"), "QTD_APTOS"), ".,", "")
+    listed = F.regexp_extract("qtd_aptos", r"^([0-9]+)\.0$", 1)
+    return listings.select(
+        "*", F.coalesce(own, recap).alias("zone"),
+        F.when(voters.rlike("^[0-9]+$"), voters.try_cast("long")).when(listed != "", listed.try_cast("long"))
+        .alias("eligible_voters"), (own.isNull() & recap.isNotNull()).alias("zone_restored"))
+
+
 def listing_rows_with_ids(listings: DataFrame, keys: DataFrame) -> DataFrame:
     """Every listing row with its place id (each row's key pair is a place)."""
     return keyed_listings(listings).join(keys, ["place_key", "municipality_key"], "inner")

@@ -7,10 +7,11 @@ municipality, year and office), never a window over the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urnaflow.functions.text import is_plottable, strip_text
+from urnaflow.operators.quality import repaired_listings
 from urnaflow.operators.star import broadcast_if_small, keyed_listings
 
 
@@ -167,26 +168,14 @@ def approx_top_candidates(votes: DataFrame, k: int = 10) -> DataFrame:
     return totals.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
 
 
-def eligible_voters(text):
-    """Eligible-voter count from damaged listing text: ``'235.0'`` is 235,
-    while ``'2.363'`` and ``'1.19'`` lost a thousands separator (2,363 and
-    1,190).  A fraction of exactly ``0`` is a plain integer."""
-    s = strip_text(text)
-    whole = F.regexp_extract(s, "^([0-9]+)\\.([0-9]{1,3})$", 1)
-    frac = F.regexp_extract(s, "^([0-9]+)\\.([0-9]{1,3})$", 2)
-    damaged = (whole != "") & (frac != "0")
-    return (F.when(s.rlike("^[0-9]+$"), s.cast("long"))
-            .when((whole != "") & (frac == "0"), whole.cast("long"))
-            .when(damaged, whole.cast("long") * 1000 + F.rpad(frac, 3, "0").cast("long")))
-
-
 def turnout_against_eligible(votes: DataFrame, listings: DataFrame, keys: DataFrame) -> DataFrame:
     """First-round votes per place, year and office against the eligible
-    voters the place's listing rows of that year's file report."""
+    voters of the place's listing row of that year, null where its count is
+    damaged beyond repair."""
     year = F.regexp_extract(F.col("source_file"), "(19|20)[0-9]{2}", 0)
-    eligible = keyed_listings(listings).join(keys, ["place_key", "municipality_key"]).select(
+    eligible = keyed_listings(repaired_listings(listings)).join(keys, ["place_key", "municipality_key"]).select(
         "place_id", F.when(year != "", year.cast("int")).alias("election_year"),
-        eligible_voters(F.col("qtd_aptos")).alias("eligible"), "source_line", "source_file")
+        F.col("eligible_voters").alias("eligible"), "source_line", "source_file")
     per_year = eligible.groupBy("place_id", "election_year").agg(
         F.min_by("eligible", F.struct("source_file", "source_line")).alias("eligible"))
     cast = votes.where(F.col("election_round") == 1).groupBy(
@@ -195,3 +184,44 @@ def turnout_against_eligible(votes: DataFrame, listings: DataFrame, keys: DataFr
     # One row per place and listing year: measured, then broadcast.
     out = cast.join(broadcast_if_small(per_year), ["place_id", "election_year"], "left")
     return out.withColumn("turnout", F.when(F.col("eligible") > 0, F.col("votes") / F.col("eligible")))
+
+
+def runoff_vote_shift(votes: DataFrame) -> DataFrame:
+    """Votes of both rounds per ballot box, office and candidate, for boxes
+    and offices that had a second round.
+
+    Only places, years and offices with a runoff are shuffled, once, on the
+    ballot box: the sums and the look for a second round share that shuffle."""
+    votes = votes.withColumn("office", strip_text(F.col("office"))).withColumn(
+        "candidate", strip_text(F.col("candidate")))
+    runoffs = votes.where(F.col("election_round") == 2).select(
+        F.col("place_id").alias("_place"), F.col("election_year").alias("_year"),
+        F.col("office").alias("_office")).distinct()
+    held = votes.join(broadcast_if_small(runoffs), [
+        F.col("place_id") == F.col("_place"), F.col("election_year") == F.col("_year"),
+        F.col("office").eqNullSafe(F.col("_office"))], "left_semi")
+    contest = ["place_id", "election_year", "section", "office"]
+
+    def in_round(number: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("election_round") == number, F.col("votes"))), F.lit(0))
+
+    totals = held.repartition(*contest).groupBy(*contest, "candidate_number", "candidate").agg(
+        in_round(1).alias("first_round_votes"), in_round(2).alias("second_round_votes"),
+        F.max(F.col("election_round") == 2).alias("_second"))
+    return (totals.withColumn("_second", F.max("_second").over(Window.partitionBy(*contest))).where("_second")
+            .drop("_second").withColumn("change", F.col("second_round_votes") - F.col("first_round_votes")))
+
+
+def candidate_results_across_years(lines: DataFrame, candidacies: DataFrame) -> DataFrame:
+    """Votes per person, year and office, whatever name was on the ballot.
+
+    ``lines`` are matched vote lines; they are summed per candidacy before
+    they meet the register.  Blank, spoiled and party votes belong to nobody."""
+    per_candidacy = lines.where(F.col("sq_candidato") != -1).groupBy(
+        "sq_candidato", F.col("ano_eleicao").alias("election_year"), strip_text(F.col("ds_cargo")).alias("office")).agg(
+        F.sum("qt_votos").alias("votes"),
+        F.sum(F.when(F.col("nr_turno") == 1, F.col("qt_votos"))).alias("first_round_votes"))
+    people = candidacies.select("sq_candidato", F.col("nr_titulo").alias("voter_number"), "nm_candidato")
+    return per_candidacy.join(people, "sq_candidato").groupBy("voter_number", "election_year", "office").agg(
+        strip_text(F.min_by("nm_candidato", "sq_candidato")).alias("registered_name"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("votes", "first_round_votes")])

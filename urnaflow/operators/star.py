@@ -47,9 +47,16 @@ def keep_first(df: DataFrame, keys: list[str], order: list[str], columns: list[s
     return df.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.*")
 
 
-def first_listing_rows(listings: DataFrame) -> DataFrame:
-    """One row per key pair: the values of its first row by (source_file, source_line)."""
-    return keep_first(keyed_listings(listings), ["place_key", "municipality_key"], ["source_file", "source_line"],
+def first_listing_rows(listings: DataFrame, zone_in_key: bool = False) -> DataFrame:
+    """One row per place key: the values of its first row by (source_file, source_line).
+
+    The key is the pair (place_key, municipality_key); with ``zone_in_key`` the
+    parsed zone belongs to it too, a missing zone being a value of its own."""
+    rows = keyed_listings(listings)
+    keys = ["place_key", "municipality_key"]
+    if zone_in_key:
+        rows, keys = rows.withColumn("zone_key", whole_number(F.col("zona"))), [*keys, "zone_key"]
+    return keep_first(rows, keys, ["source_file", "source_line"],
                       ["source_file", "source_line", "name", "zona", "localidade", "endereco", "bairro",
                        "latitude", "longitude"])
 
@@ -73,10 +80,11 @@ def typed_place(df: DataFrame, with_keys: bool = False) -> DataFrame:
     return out.withColumn("geom", point_geometry(F.col("longitude"), F.col("latitude")))
 
 
-def build_places(listings: DataFrame, with_keys: bool = False) -> DataFrame:
+def build_places(listings: DataFrame, with_keys: bool = False, zone_in_key: bool = False) -> DataFrame:
     """The place dimension: one row per place with dense ids 1..N in order of
-    first appearance, typed zone and coordinates and a point geometry."""
-    firsts = first_listing_rows(listings)
+    first appearance, typed zone and coordinates and a point geometry.
+    ``zone_in_key`` keeps namesakes in different zones apart."""
+    firsts = first_listing_rows(listings, zone_in_key)
     numbered = global_position(firsts, [F.col("source_file"), F.col("source_line")], "place_id")
     typed = typed_place(numbered, with_keys=True)
     cols = PLACE_COLUMNS + (["place_key", "municipality_key", "source_file", "source_line"] if with_keys else [])
@@ -125,9 +133,9 @@ def keyed_ballots(ballots: DataFrame) -> DataFrame:
                   .withColumn("municipality_key", normalize_key(F.col("nm_municipio")))
 
 
-def name_pair_index(ballots: DataFrame, keys: DataFrame) -> DataFrame:
+def name_pair_index(ballots: DataFrame, keys: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each distinct raw (nm_local_votacao, nm_municipio) spelling pair with
-    its place id (null when no place matches).
+    its place id (null when no place matches) and the ``keep`` columns of ``keys``.
 
     Vote lines repeat a few thousand spellings millions of times, so keys are
     computed once per spelling (the distinct is combined map-side) instead of
@@ -135,7 +143,7 @@ def name_pair_index(ballots: DataFrame, keys: DataFrame) -> DataFrame:
     pairs = ballots.select("nm_local_votacao", "nm_municipio").distinct()
     return keyed_ballots(pairs).join(keys, ["place_key", "municipality_key"], "left").select(
         F.col("nm_local_votacao").alias("_pair_place"), F.col("nm_municipio").alias("_pair_muni"),
-        F.col("municipality_key").alias("_pair_muni_key"), "place_id")
+        F.col("municipality_key").alias("_pair_muni_key"), "place_id", *keep)
 
 
 def spelling_index(ballots: DataFrame, keys: DataFrame) -> DataFrame:
@@ -232,6 +240,14 @@ def primary_key_violations(places: DataFrame) -> DataFrame:
     return counts.where(F.col("place_id").isNull() | (F.col("occurrences") > 1))
 
 
+def place_totals(places: DataFrame, votes: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of every place with its number of vote lines and their
+    votes, 0 for a place without any."""
+    totals = votes.groupBy("place_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("votes").alias("votes"))
+    return places.select(*columns).join(totals, "place_id", "left").select(
+        *columns, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("lines", "votes")])
+
+
 def foreign_key_violations(votes: DataFrame, places: DataFrame) -> DataFrame:
     """Non-null fact place ids missing from the dimension, with their row counts.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from urnaflow.operators import star
 from urnaflow.session import scratch_path
 from urnaflow.sinks import tables as sinks
-from urnaflow.sources import tables
+from urnaflow.sources import csv_files, tables
 
 PLACE_SOURCE_COLUMNS = ["source_file", "source_line", "name", "zona", "localidade", "endereco", "bairro",
                         "latitude", "longitude"]
@@ -41,11 +41,15 @@ def write_places(spark: SparkSession, listings: DataFrame, out_dir: str) -> Data
     return spark.read.parquet(f"{out_dir}/places")
 
 
-def write_votes(spark: SparkSession, ballots: DataFrame, places: DataFrame, out_dir: str) -> DataFrame:
+def write_votes(spark: SparkSession, ballots: DataFrame, places: DataFrame, out_dir: str,
+                keys: DataFrame | None = None) -> DataFrame:
     """Resolve vote lines against stored places; write the fact and the
-    quarantined unmatched lines (replacing both); return the fact read back."""
+    quarantined unmatched lines (replacing both); return the fact read back.
+
+    ``keys`` (place_key, municipality_key, place_id) says which spellings mean
+    which place; by default each place has its own name only."""
     require_columns(ballots, BALLOT_SOURCE_COLUMNS, "vote lines")
-    keys = star.broadcast_if_small(star.place_key_table(places), materialize=False)
+    keys = star.broadcast_if_small(star.place_key_table(places) if keys is None else keys, materialize=False)
     index = star.spelling_index(ballots, keys)   # one scan of the spellings for both outputs
     sinks.replace_table(star.build_votes(ballots, keys, index), f"{out_dir}/votes")
     sinks.replace_table(star.unmatched_lines(ballots, keys, index), f"{out_dir}/unmatched_lines")
@@ -113,3 +117,24 @@ def build_election_star(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out_dir = out_dir or scratch_path(spark, "star")
     return load_star(spark, tables.place_listings(spark, tables_dir), tables.ballot_counts(spark, tables_dir),
                      out_dir)
+
+
+def build_star_from_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the star from delivered raw CSV files; one row per place with its
+    vote lines and votes.
+
+    The parsed rows are stored once, since the load reads them several times.
+    ``out_dir`` also receives the charset of every file (``charsets``), the
+    files that lack a required column (``rejected_files``) and the vote lines
+    without a place (``unmatched_lines``)."""
+    out_dir = out_dir or scratch_path(spark, "star")
+    files = tables.delivered_files(spark, tables_dir)
+    sinks.replace_table(csv_files.decoded_files(files).select("path", "charset"), f"{out_dir}/charsets")
+    sinks.replace_table(csv_files.check_required_columns(files).where("not ok"), f"{out_dir}/rejected_files")
+    parsed = {"listings": csv_files.place_file_rows(files), "ballots": csv_files.vote_file_rows(files)}
+    for name, rows in parsed.items():
+        sinks.replace_table(rows.withColumnRenamed("path", "source_file"), f"{out_dir}/parsed_{name}")
+    places = write_places(spark, spark.read.parquet(f"{out_dir}/parsed_listings"), out_dir)
+    votes = write_votes(spark, spark.read.parquet(f"{out_dir}/parsed_ballots"), places, out_dir)
+    check_star(places, votes)
+    return star.place_totals(places, votes, ["place_id", "place_name", "municipality", "zone", "latitude", "longitude"])

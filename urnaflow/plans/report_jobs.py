@@ -155,7 +155,6 @@ def turnout_against_eligible(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.turnout_against_eligible(sf.votes, sf.listings, sf.keys)
 
 
-
 def fuzzy_match_unmatched_places(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
     """Most similar listed place (word-set Jaccard >= threshold, same
     municipality key) for each vote-line spelling that matches no listing."""
@@ -168,3 +167,25 @@ def match_rate_by_municipality(spark: SparkSession, tables_dir: str) -> DataFram
     municipality key and year."""
     sf = star_frames(spark, tables_dir)
     return quality.match_rate_by_municipality(sf.ballots, sf.keys)
+
+
+def runoff_vote_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Votes of both rounds per ballot box and candidate, where a runoff was held."""
+    return results.runoff_vote_shift(star_frames(spark, tables_dir).votes)
+
+
+def candidate_results_across_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each person's votes per election year and office, across ballot names."""
+    return results.candidate_results_across_years(star_frames(spark, tables_dir).matched,
+                                                  tables.candidacies(spark, tables_dir))
+
+
+def repair_listings_from_description(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone and eligible voters of every listing row, restored from its description."""
+    return quality.repaired_listings(tables.place_listings(spark, tables_dir)).select(
+        "source_file", "source_line", "zone", "eligible_voters", "zone_restored")
+
+
+def request_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, repeats and arrival delays of the request log per day."""
+    return requests.latency_report(tables.filter_requests(spark, tables_dir))

@@ -225,3 +225,60 @@ SELECT municipality_key, ano_eleicao AS election_year, count(*) AS lines, count(
             THEN coalesce(sum(qt_votos) FILTER (WHERE place_id IS NOT NULL), 0) / sum(qt_votos) END AS vote_match_rate
 FROM r GROUP BY ALL
 """
+
+RUNOFF_VOTE_SHIFT_SQL = STAR_CTES + f"""
+, t AS (
+  SELECT place_id, ano_eleicao AS election_year, nr_secao AS section, {strip_sql('ds_cargo')} AS office,
+         nr_votavel AS candidate_number, {strip_sql('nm_votavel')} AS candidate,
+         CAST(coalesce(sum(qt_votos) FILTER (WHERE nr_turno = 1), 0) AS BIGINT) AS first_round_votes,
+         CAST(coalesce(sum(qt_votos) FILTER (WHERE nr_turno = 2), 0) AS BIGINT) AS second_round_votes,
+         max(nr_turno) AS last_round
+  FROM matched GROUP BY ALL)
+SELECT * EXCLUDE last_round, second_round_votes - first_round_votes AS change FROM t
+QUALIFY max(last_round) OVER (PARTITION BY place_id, election_year, section, office) = 2
+"""
+
+CANDIDATE_RESULTS_ACROSS_YEARS_SQL = STAR_CTES + f"""
+SELECT c.nr_titulo AS voter_number, m.ano_eleicao AS election_year, {strip_sql('m.ds_cargo')} AS office,
+       arg_min({strip_sql('c.nm_candidato')}, c.sq_candidato) AS registered_name,
+       CAST(coalesce(sum(qt_votos), 0) AS BIGINT) AS votes,
+       CAST(coalesce(sum(qt_votos) FILTER (WHERE nr_turno = 1), 0) AS BIGINT) AS first_round_votes
+FROM matched m JOIN candidacies c USING (sq_candidato) WHERE sq_candidato <> -1
+GROUP BY c.nr_titulo, m.ano_eleicao, {strip_sql('m.ds_cargo')}
+"""
+
+
+def _recap(key: str) -> str:
+    return strip_sql(f"substr(list_filter(string_split(description, '<br>'), "
+                     f"lambda x: starts_with(x, '{key}:'))[1], {len(key) + 2})")
+
+
+REPAIR_LISTINGS_FROM_DESCRIPTION_SQL = f"""
+WITH r AS (
+  SELECT source_file, source_line, qtd_aptos, {zone_sql('zona')} AS own, {_recap('ZONA')} AS zone_text,
+         replace(replace({_recap('QTD_APTOS')}, '.', ''), ',', '') AS voters
+  FROM place_listings)
+SELECT source_file, source_line, coalesce(own, {zone_sql('zone_text')}) AS zone,
+       CASE WHEN regexp_full_match(voters, '[0-9]+') THEN TRY_CAST(voters AS BIGINT)
+            WHEN regexp_full_match(qtd_aptos, '[0-9]+\\.0') THEN TRY_CAST(replace(qtd_aptos, '.0', '') AS BIGINT)
+       END AS eligible_voters,
+       own IS NULL AND {zone_sql('zone_text')} IS NOT NULL AS zone_restored
+FROM r
+"""
+
+REQUEST_LATENCY_REPORT_SQL = """
+WITH rows AS (
+  SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, request_id,
+         CAST(floor((epoch_us(received_at) - epoch_us(requested_at)) / 1000000) AS BIGINT) AS delay
+  FROM filter_requests)
+, single AS (SELECT day, request_id, count(*) AS copies, min(delay) AS delay FROM rows GROUP BY ALL)
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY delay) AS n, count(*) OVER (PARTITION BY day) AS total
+  FROM single)
+SELECT day, CAST(sum(copies) AS BIGINT) AS received, count(*) AS requests,
+       CAST(sum(copies) - count(*) AS BIGINT) AS duplicates,
+       min(delay) FILTER (WHERE n * 100 >= total * 50) AS p50_delay,
+       min(delay) FILTER (WHERE n * 100 >= total * 90) AS p90_delay,
+       min(delay) FILTER (WHERE n * 100 >= total * 99) AS p99_delay, max(delay) AS max_delay
+FROM ranked GROUP BY day
+"""

@@ -15,11 +15,21 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def drop_star_tables(spark: SparkSession, votes_table: str = "votes", places_table: str = "places") -> None:
-    """Drop the session views a previous load registered for the star, the
-    fact first (it depends on the dimension).  Safe to repeat; no stored data
-    is removed (the next load replaces the tables in full)."""
+    """Drop the tables that a previous load registered for the star, the fact
+    first (it depends on the dimension).  Safe to repeat.
+
+    Only tables whose files lie at a path of their own are dropped, which
+    leaves the files; the next load to that path replaces them."""
     for name in (votes_table, places_table):
         spark.catalog.dropTempView(name)
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+
+
+def register_star_tables(spark: SparkSession, star_dir: str, votes_table: str, places_table: str) -> None:
+    """Make a stored star known to SQL under table names, places first."""
+    for name, part in ((places_table, "places"), (votes_table, "votes")):
+        spark.catalog.createTable(name, f"{star_dir}/{part}", "parquet")
 
 
 def write_fact_filter_layout(votes: DataFrame, path: str, files_per_partition_hint: int | None = None) -> None:

@@ -4,8 +4,9 @@ The incoming folder is a table with one row per file (path, time, length,
 content bytes).  Everything here is built-in Spark expressions, so files are
 spread over the cluster one row each and no bytes pass through Python:
 
-* decoding: valid UTF-8 is read as UTF-8 (a leading byte-order mark
-  dropped), anything else as Windows-1252, undefined bytes becoming U+FFFD;
+* decoding: a file whose ``charset`` column declares IBM850 or Windows-1252 is
+  read as that; else valid UTF-8 is read as UTF-8 (a leading byte-order mark
+  dropped) and anything else as Windows-1252.  Undefined bytes become U+FFFD;
 * lines: CRLF, CR and LF each end a line; line 1 is the header;
 * fields: comma-separated, double-quoted fields may hold commas and doubled
   quotes, empty fields are null;
@@ -14,15 +15,17 @@ spread over the cluster one row each and no bytes pass through Python:
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urnaflow.functions.text import integer_text, strip_text
 
-PLACE_PREFIX = "entrada/urnas/"
-VOTE_PREFIX = "entrada/votacao/"
+#: Folders of place listings and of vote counts: single files as they come in, and whole deliveries.
+PLACE_PREFIXES = ("entrada/urnas/", "entregas/urnas/")
+VOTE_PREFIXES = ("entrada/votacao/", "entregas/votacao/")
 PLACE_REQUIRED = ["NAME", "ZONA", "LOCALIDADE", "ENDERECO", "BAIRRO", "LATITUDE", "LONGITUDE"]
 VOTE_REQUIRED = ["ANO_ELEICAO", "NR_TURNO", "NR_SECAO", "DS_CARGO", "NR_VOTAVEL", "NM_VOTAVEL", "QT_VOTOS",
                  "NM_LOCAL_VOTACAO", "NM_MUNICIPIO"]
@@ -35,25 +38,34 @@ _FIELD = ',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 _LINE_END = "\r\n|\r|\n"
 
 
-@lru_cache(maxsize=1)
-def _cp1252_high() -> tuple[str, str]:
-    """Bytes 0x80-0x9F read as ISO-8859-1, and the same bytes in Windows-1252
+#: Single-byte charsets that a file may declare, in lower case.
+DECLARABLE = ("ibm850", "windows-1252")
+
+
+@lru_cache(maxsize=len(DECLARABLE))
+def high_half(charset: str) -> tuple[str, str]:
+    """Bytes 0x80-0xFF read as ISO-8859-1, and the same bytes in ``charset``
     (from Python's codec; undefined bytes become U+FFFD)."""
-    raw = bytes(range(0x80, 0xA0))
-    return raw.decode("latin-1"), raw.decode("cp1252", errors="replace")
+    raw = bytes(range(0x80, 0x100))
+    return raw.decode("latin-1"), raw.decode(charset, errors="replace")
 
 
-def charset_of(content: Column) -> Column:
-    """'utf-8' for valid UTF-8 (including empty content), else 'windows-1252'."""
-    return F.when(F.is_valid_utf8(content), F.lit("utf-8")).otherwise(F.lit("windows-1252"))
+def charset_of(files: DataFrame) -> Column:
+    """The declared charset where the files have one that can be declared;
+    else 'utf-8' for valid UTF-8 (including empty content) or 'windows-1252'."""
+    found = F.when(F.is_valid_utf8("content"), F.lit("utf-8")).otherwise(F.lit("windows-1252"))
+    if "charset" not in files.columns:
+        return found
+    declared = F.lower("charset")
+    return F.when(declared.isin(*DECLARABLE), declared).otherwise(found)
 
 
-def decode_content(content: Column) -> Column:
-    """Decode file bytes by the charset rule above."""
-    latin, cp1252 = _cp1252_high()
-    as_utf8 = F.regexp_replace(F.decode(content, "UTF-8"), "^\\x{FEFF}", "")
-    as_cp1252 = F.translate(F.decode(content, "ISO-8859-1"), latin, cp1252)
-    return F.when(F.is_valid_utf8(content), as_utf8).otherwise(as_cp1252)
+def decode_content(content: Column, charset: Column) -> Column:
+    """Decode file bytes of a charset that ``charset_of`` names."""
+    text = F.when(charset == "utf-8", F.regexp_replace(F.decode(content, "UTF-8"), "^\\x{FEFF}", ""))
+    for name in DECLARABLE:
+        text = text.when(charset == name, F.translate(F.decode(content, "ISO-8859-1"), *high_half(name)))
+    return text
 
 
 def normalize_line_ends(text: Column) -> Column:
@@ -80,8 +92,8 @@ def parse_fields(line: Column) -> Column:
 
 def decoded_files(files: DataFrame) -> DataFrame:
     """(path, charset, text) with line ends kept as found."""
-    return files.select("path", charset_of(F.col("content")).alias("charset"),
-                        decode_content(F.col("content")).alias("text"))
+    known = files.select("path", "content", charset_of(files).alias("charset"))
+    return known.select("path", "charset", decode_content(F.col("content"), F.col("charset")).alias("text"))
 
 
 def _line_arrays(files: DataFrame) -> DataFrame:
@@ -107,14 +119,15 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 def file_kind(path: Column) -> Column:
     """'place' or 'vote' by the file's incoming folder, else null."""
-    return (F.when(path.startswith(PLACE_PREFIX), F.lit("place"))
-            .when(path.startswith(VOTE_PREFIX), F.lit("vote")))
+    def below(prefixes: tuple[str, ...]) -> Column:
+        return reduce(or_, [path.startswith(prefix) for prefix in prefixes])
+    return F.when(below(PLACE_PREFIXES), F.lit("place")).when(below(VOTE_PREFIXES), F.lit("vote"))
 
 
 def headers(files: DataFrame) -> DataFrame:
     """(path, kind, header) with header names stripped and upper-cased;
     header is null for a file with no non-blank first line."""
-    first = files.select("path", decode_content(F.col("content")).alias("text")).select(
+    first = decoded_files(files).select(
         "path", F.split(F.col("text"), _LINE_END)[0].alias("line"))
     names = F.transform(parse_fields(F.col("line")), lambda x: F.upper(strip_text(F.coalesce(x, F.lit("")))))
     return first.select("path", file_kind(F.col("path")).alias("kind"),
@@ -193,16 +206,14 @@ def _rows_of_kind(files: DataFrame, kind: str, required: list[str]) -> DataFrame
 
 
 def place_file_rows(files: DataFrame) -> DataFrame:
-    """Place-listing rows of files under ``entrada/urnas/`` whose header has
-    every required column; values stay text."""
+    """Rows of the place-listing files whose header has every required column; values stay text."""
     rows = _rows_of_kind(files, "place", PLACE_REQUIRED)
     return rows.select("path", "source_line", "name", "zona", "localidade", "endereco", "bairro",
                        "latitude", "longitude")
 
 
 def vote_file_rows(files: DataFrame) -> DataFrame:
-    """Vote rows of files under ``entrada/votacao/`` whose header has every
-    required column; number columns hold the integer written, else null."""
+    """Rows of the vote-count files whose header has every required column; number columns hold the integer written, else null."""
     rows = _rows_of_kind(files, "vote", VOTE_REQUIRED)
     cols = []
     for name in VOTE_REQUIRED:

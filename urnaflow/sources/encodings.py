@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from urnaflow.sources.csv_files import _cp1252_high
+from urnaflow.sources.csv_files import high_half
 
 SAMPLE_BYTES = 512 * 1024
 
@@ -23,9 +23,9 @@ def _count(text: Column, pattern: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
 
-def _valid_utf8_prefix(prefix: Column, full_length: Column) -> Column:
-    cut = full_length > F.lit(SAMPLE_BYTES)
-    trims = [F.is_valid_utf8(F.substring(prefix, 1, SAMPLE_BYTES - k)) for k in (1, 2, 3)]
+def _valid_utf8_prefix(prefix: Column, full_length: Column, size: int) -> Column:
+    cut = full_length > F.lit(size)
+    trims = [F.is_valid_utf8(F.substring(prefix, 1, size - k)) for k in (1, 2, 3)]
     return F.is_valid_utf8(prefix) | (cut & (trims[0] | trims[1] | trims[2]))
 
 
@@ -34,14 +34,14 @@ def detect_encodings(files: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> Data
     when nothing plausible is found."""
     prefix = F.substring(F.col("content"), 1, sample_bytes)
     latin = F.decode(F.col("_prefix"), "ISO-8859-1")
-    hi_latin, hi_cp = _cp1252_high()
+    hi_latin, hi_cp = high_half("windows-1252")
     staged = files.select("path", prefix.alias("_prefix"), F.length("content").alias("_len")).select(
         "path", "_prefix", "_len", latin.alias("_latin"))
     n = F.greatest(F.length("_latin"), F.lit(1))
     binary = (F.col("_latin").contains("\x00")
               | (_count(F.col("_latin"), "[\\x01-\\x08\\x0E-\\x1F]") * 20 > n))
     has_bom = F.col("_latin").startswith("\u00ef\u00bb\u00bf")
-    utf8 = _valid_utf8_prefix(F.col("_prefix"), F.col("_len"))
+    utf8 = _valid_utf8_prefix(F.col("_prefix"), F.col("_len"), sample_bytes)
     c1 = _count(F.col("_latin"), "[\\x80-\\x9F]") > 0
     charset = (F.when(F.length("_prefix") == 0, F.lit("utf-8"))
                .when(binary, F.lit(None))

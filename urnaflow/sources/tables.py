@@ -8,6 +8,12 @@
     raw CSV files as found in an incoming folder (path, time, length, bytes).
 ``filter_requests``
     the dashboard's log of filter selections.
+``candidacies``
+    registered candidacies with the person's voter number.
+``place_name_reviews``
+    decisions on suggested places for names in the vote lines.
+``delivered_files``
+    raw CSV files that belong together, some with a declared charset.
 
 Only the columns a job selects are read: Catalyst prunes the Parquet scan and
 pushes filters into it.
@@ -21,6 +27,9 @@ PLACE_LISTINGS = "place_listings"
 BALLOT_COUNTS = "ballot_counts"
 SOURCE_FILES = "source_files"
 FILTER_REQUESTS = "filter_requests"
+CANDIDACIES = "candidacies"
+PLACE_NAME_REVIEWS = "place_name_reviews"
+DELIVERED_FILES = "delivered_files"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -51,3 +60,18 @@ def source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard's filter-request log."""
     return read_table(spark, tables_dir, FILTER_REQUESTS)
+
+
+def candidacies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registered candidacies."""
+    return read_table(spark, tables_dir, CANDIDACIES)
+
+
+def place_name_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reviewed place-name suggestions."""
+    return read_table(spark, tables_dir, PLACE_NAME_REVIEWS)
+
+
+def delivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw CSV files of deliveries."""
+    return read_table(spark, tables_dir, DELIVERED_FILES)
