@@ -4,6 +4,7 @@ tests."""
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from collections import Counter
@@ -123,6 +124,13 @@ def test_repeated_windows(words):
     assert quality.repeated_window_words(words) == len(covered)
 
 
+@pytest.mark.parametrize("size", [1024, 1535, 2047, 4095, 5000, 16384, 135000])
+def test_base64_is_incompressible(size):
+    data = np.random.default_rng(size).bytes(size)
+    for text in (base64.encodebytes(data)[:size], base64.b64encode(data)[:size]):
+        assert quality.compression_verdict(text)[2] == "incompressible"
+
+
 def test_quality(spark):
     rng = np.random.default_rng(1)
     prose = " ".join("".join(rng.choice(list("etaoinshr"), rng.integers(2, 9))) for _ in range(600))

@@ -2,8 +2,8 @@
 
 Natural text shrinks by a factor that depends mostly on its length, because a
 longer text gives the compressor more to refer back to.  A document far above
-that factor repeats itself; one far below it is encoded or random data.  Fixed
-chunks are measured too, so that a bad half is not hidden by a good one.
+that factor repeats itself; one far below it is random data or its base64 form.
+Fixed chunks are measured too, so that a bad half is not hidden by a good one.
 """
 
 from __future__ import annotations
@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from urnaflow.llm.shared import id_and_text, map_texts
 
 #: (bytes from which the band holds, lowest ratio, highest ratio) of raw to compressed size.  Texts shorter than
-#: the first band are not judged: the frame header dominates there.
-BANDS = ((256, 1.05, 3.0), (1024, 1.15, 4.0), (4096, 1.25, 5.0), (32768, 1.25, 6.0))
+#: the first band are not judged: the frame header dominates there.  From 1 KB, the lowest ratio lies between that of
+#: base64 (1.26 at 1 KB, up to 1.33) and that of dense prose: Chinese has 1.31 at 1 KB, Latin scripts 1.6 and more.
+BANDS = ((256, 1.05, 3.0), (1024, 1.29, 4.0), (1536, 1.33, 4.0), (2048, 1.38, 4.0), (4096, 1.4, 5.0), (32768, 1.4, 6.0))
 CHUNK_BYTES = 4096
-CHUNK_BAND = (1.25, 5.0)
+CHUNK_BAND = (1.4, 5.0)
 #: Share of the chunks outside their band from which a document is rejected.
 BAD_CHUNKS = 0.5
 SYMBOLS = "#*$%&|<>"
