@@ -131,6 +131,17 @@ def test_base64_is_incompressible(size):
         assert quality.compression_verdict(text)[2] == "incompressible"
 
 
+@pytest.mark.parametrize("size", [1100, 2100, 5000, 8000, 9000, 20000])
+def test_a_good_half_hides_no_bad_one(size):
+    rng = np.random.default_rng(size)
+    prose = " ".join("".join(rng.choice(list("etaoinshr"), rng.integers(2, 9))) for _ in range(size)).encode()
+    half = size // 2
+    assert quality.compression_verdict(prose[:size])[2] is None
+    assert quality.compression_verdict(prose[:half + 50] + b"=" * (half - 50))[2] == "repetitive"
+    if half >= 1024:
+        assert quality.compression_verdict(base64.encodebytes(rng.bytes(half))[:half] + prose[:half])[2] == "incompressible"
+
+
 def test_quality(spark):
     rng = np.random.default_rng(1)
     prose = " ".join("".join(rng.choice(list("etaoinshr"), rng.integers(2, 9))) for _ in range(600))

@@ -3,7 +3,7 @@
 Natural text shrinks by a factor that depends mostly on its length, because a
 longer text gives the compressor more to refer back to.  A document far above
 that factor repeats itself; one far below it is random data or its base64 form.
-Fixed chunks are measured too, so that a bad half is not hidden by a good one.
+Equal chunks are measured too, so that a bad half is not hidden by a good one.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from urnaflow.llm.shared import id_and_text, map_texts
 #: the first band are not judged: the frame header dominates there.  From 1 KB, the lowest ratio lies between that of
 #: base64 (1.26 at 1 KB, up to 1.33) and that of dense prose: Chinese has 1.31 at 1 KB, Latin scripts 1.6 and more.
 BANDS = ((256, 1.05, 3.0), (1024, 1.29, 4.0), (1536, 1.33, 4.0), (2048, 1.38, 4.0), (4096, 1.4, 5.0), (32768, 1.4, 6.0))
-CHUNK_BYTES = 4096
-CHUNK_BAND = (1.4, 5.0)
+#: Longest chunk.  In texts under 2 KB chunks are shorter than 1 KB, where base64 cannot be told from dense prose, so
+#: there only repetition and random bytes show.
+CHUNK_BYTES = 2048
 #: Share of the chunks outside their band from which a document is rejected.
 BAD_CHUNKS = 0.5
 SYMBOLS = "#*$%&|<>"
@@ -38,18 +39,27 @@ def _ratio(data: bytes) -> float:
     return len(data) / len(_compressor().compress(data))
 
 
+def _band(size: int) -> tuple[int, float, float] | None:
+    return next((b for b in reversed(BANDS) if size >= b[0]), None)
+
+
+def _chunks(data: bytes) -> list[bytes]:
+    """The whole of a text in equal chunks; none if they would be too short to
+    judge.  Their number is even, so that no chunk lies across the middle."""
+    count = 2 * -(-len(data) // (2 * CHUNK_BYTES)) if len(data) >= 2 * BANDS[0][0] else 0
+    return [data[len(data) * k // count:len(data) * (k + 1) // count] for k in range(count)]
+
+
 def compression_verdict(data: bytes) -> tuple[float | None, float, str | None]:
     """(ratio of the whole, share of chunks outside their band, reason to
     reject or null)."""
-    band = next((b for b in reversed(BANDS) if len(data) >= b[0]), None)
+    band = _band(len(data))
     if band is None:
         return None, 0.0, None
     ratio = _ratio(data)
-    # Only full chunks, which one band fits; a single chunk says no more than the whole.
-    full = len(data) // CHUNK_BYTES
-    chunks = [_ratio(data[k * CHUNK_BYTES:(k + 1) * CHUNK_BYTES]) for k in range(full)] if full > 1 else []
-    repetitive = sum(r > CHUNK_BAND[1] for r in chunks) / max(1, len(chunks))
-    random = sum(r < CHUNK_BAND[0] for r in chunks) / max(1, len(chunks))
+    chunks = [(_ratio(chunk), *_band(len(chunk))[1:]) for chunk in _chunks(data)]
+    repetitive = sum(r > highest for r, _, highest in chunks) / max(1, len(chunks))
+    random = sum(r < lowest for r, lowest, _ in chunks) / max(1, len(chunks))
     reason = None
     if ratio > band[2] or repetitive >= BAD_CHUNKS:
         reason = "repetitive"
