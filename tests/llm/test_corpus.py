@@ -274,3 +274,9 @@ def test_licences(spark):
     assert [(p["start"], p["label"]) for p in found[1]["places"]] == [(0, "mit"), (2, "apache")]
     assert [n["label"] for n in found[2]["notices"]] == ["cc-by-nc"] and found[3]["places"] == found[3]["notices"] == []
     assert [n["label"] for n in found[4]["notices"]] == ["mit"] and found[5]["n_words"] == 0
+
+
+def test_a_document_may_quote_all_notices(spark):
+    texts = [" and also ".join(notice for _, notice, _ in licences.NOTICES), "plain words", "by the way"]
+    found = by_id(licences.find_licences(frame(spark, texts)))
+    assert {n["label"] for n in found[0]["notices"]} == {label for label, _, _ in licences.NOTICES}

@@ -1,10 +1,10 @@
 """Find licence notices in documents.
 
-Known notices are indexed by the places of their rarest words.  For a document,
-its own rarest indexed words are looked up.  Where a notice is quoted, all of
-them lie at the same distance from their places in the notice, so each
-occurrence votes for a shift, and the best shift's share of the words is the
-score.  A notice counts only if the document also has its key phrase.
+Known notices are indexed by the places of their rarest words.  All indexed
+words of a document are looked up.  Where a notice is quoted, they lie at the
+same distance from their places in the notice, so each occurrence votes for a
+shift, and the best shift's share of the words is the score.  A notice counts
+only if the document also has its key phrase.
 
 Everything is a DataFrame expression, so texts never leave the JVM.
 """
@@ -44,8 +44,8 @@ NOTICES = (
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial 4.0 International License",
      "creative commons attribution noncommercial"),
 )
-#: Words of each notice that are indexed, and words that are looked up for each document; the rarest ones.
-INDEXED, LOOKED_UP = 6, 12
+#: Words of each notice that are indexed, the rarest ones.
+INDEXED = 6
 #: Share of a notice's indexed words, by weight, that must agree on one shift.
 AGREEMENT = 0.5
 PLACE = "struct<start:bigint,label:string>"
@@ -106,7 +106,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     at each time."""
     lines = docs.select(F.col(id_col).alias("doc_id"), _line(F.col(text_col)).alias("line"))
     postings = index_notices(word_weights(lines))
-    indexed = list(dict.fromkeys(w for *_, w, _, _ in sorted(postings, key=lambda p: -p[4])))
+    indexed = list(dict.fromkeys(w for *_, w, _, _ in postings))
 
     keys = F.array_compact(F.array(*(F.when(F.contains("line", F.lit(f" {key} ")), F.lit(key))
                                      for _, _, key in NOTICES)))
@@ -114,7 +114,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                     lambda hit: F.array_contains("rare", hit["word"]))
     scanned = (
         lines.withColumn("words", F.split(F.trim("line"), " "))
-        .withColumn("rare", F.slice(F.array_intersect(_array(indexed), "words"), 1, LOOKED_UP))
+        .withColumn("rare", F.array_intersect(_array(indexed), "words"))
         .withColumn("keys", F.when(F.size("rare") > 1, keys))
         .select("doc_id", F.when(F.trim("line") == "", 0).otherwise(F.size("words")).cast("long").alias("n_words"),
                 F.array_sort(F.concat(*(_phrase_places(*p) for p in PHRASES.items()))).alias("places"),
