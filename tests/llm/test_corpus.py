@@ -187,6 +187,12 @@ def test_repeated_lines(spark):
     assert found[1]["removed"] == [1, 2, 3] and found[1]["n_lines"] == 5
 
 
+def test_copies_of_short_texts_are_removed(spark):
+    found = by_id(lines.drop_repeated_lines(frame(spark, ["a\nb", "c", "a\nb", "c", "a\nb\nc", "b", None])))
+    assert [found[k]["removed"] for k in range(7)] == [[], [], [0, 1], [0], [], [], []]
+    assert found[2]["text"] == found[3]["text"] == "" and found[4]["text"] == "a\nb\nc"
+
+
 def test_languages_of_held_out_and_mixed_documents(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     profiles = language.train_profiles(docs.where("doc_id % 2 = 0"))
