@@ -266,6 +266,14 @@ def test_pseudonyms(spark):
     assert "a.b@" not in found[4] and found[5] == "plain"
 
 
+def test_dates_in_other_formats(spark):
+    texts = ["1984-02-29", "29.02.1984.", "at 1984-02-29T10:00:00Z", "30.02.1984 and 1.29.02.1984"]
+    found = {k: r["text"] for k, r in by_id(pseudonyms.pseudonymise(frame(spark, texts), "key")).items()}
+    year, month, day = found[0].split("-")
+    assert found[0] != texts[0] and found[1] == f"{day}.{month}.{year}."
+    assert found[2] == f"at {found[0]}T10:00:00Z" and found[3] == texts[3]
+
+
 def test_pseudonyms_never_meet(spark):
     from pyspark.sql import functions as F
     digits = F.lpad(F.col("id").cast("string"), 3, "0")

@@ -22,7 +22,8 @@ _BEFORE, _AFTER = r"(?<![0-9A-Za-z]|[0-9][.-])", r"(?![0-9A-Za-z]|[.-][0-9])"
 #: Patterns of what may be personal, in the order in which they are tried at a place.
 PATTERNS = {
     "email": r"(?<![0-9A-Za-z._%+-])[0-9A-Za-z._%+-]{1,64}@[0-9A-Za-z-]{1,63}(?:\.[0-9A-Za-z-]{1,63}){1,8}",
-    "date": _BEFORE + r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})" + _AFTER,
+    "date": _BEFORE + r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})"
+            + r"(?:(?=[Tt][0-9]{2})|" + _AFTER + ")",  # a time may follow
     "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,3}"
              r"|(?:\([0-9]{3}\) ?|[0-9]{3}-)[0-9]{3}-[0-9]{4})" + _AFTER,
     "ip": _BEFORE + r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}" + _AFTER,
@@ -142,6 +143,7 @@ def pseudonym(value: Column, key: str) -> Column:
     found = (F.when(F.contains(value, F.lit("@")), named("email", email))
              .when(value.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), named("date", _date(value, "yyyy-MM-dd", key)))
              .when(F.contains(value, F.lit("/")), named("date", slashed))
+             .when(value.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"), named("date", _date(value, "dd.MM.yyyy", key)))
              .when(value.rlike(r"^[+(]|^[0-9]{3}-[0-9]{3}-[0-9]{4}$"), named("phone", with_digits(phone)))
              .when(F.contains(value, F.lit(".")), named("ip", _let(F.transform(
                  F.split(value, r"\."), lambda o: o.cast("long")), ip)))
