@@ -178,3 +178,11 @@ def test_folder_scan_refuses_unsupported_charsets_clearly(spark):
     assert "UTF-8" in message
     rows = csv_folder_scan(spark, folder, ["NAME", "ZONA"], encoding="iso-8859-1").collect()
     assert [(r.name, r.zona) for r in rows] == [("João", "1")]
+
+
+def test_csv_folder_scan_reads_long_headers(spark, tmp_path):
+    from urnaflow.sources.csv_scan import csv_folder_scan
+
+    names = [f"{'x' * 200}{k}" for k in range(400)] + ["NAME"]
+    (tmp_path / "wide.csv").write_text(",".join(names) + "\n" + "," * 400 + "last\n")
+    assert [r["name"] for r in csv_folder_scan(spark, str(tmp_path), ["NAME"]).collect()] == ["last"]

@@ -34,19 +34,17 @@ def list_csv_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> lis
     return sorted(r.path for r in listing.collect())
 
 
-HEADER_BYTES = 64 * 1024
 # Charsets Spark's CSV reader accepts without legacy settings.
 SPARK_CHARSETS = {"utf-8", "iso-8859-1", "us-ascii", "utf-16", "utf-16be", "utf-16le", "utf-32"}
 
 
 def _header(spark: SparkSession, path: str, encoding: str) -> tuple[str, ...]:
-    """First line of a file, read as a bounded prefix (at most 64 KiB)."""
+    """The whole first line of a file, however long it is."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     stream = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
     try:
-        bounded = jvm.org.apache.commons.io.input.BoundedInputStream(stream, HEADER_BYTES)
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(bounded, encoding))
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, encoding))
         line = reader.readLine() or ""
     finally:
         stream.close()
@@ -57,8 +55,8 @@ def _header(spark: SparkSession, path: str, encoding: str) -> tuple[str, ...]:
 
 
 def headers_of(spark: SparkSession, paths: list[str], encoding: str, threads: int = 16) -> dict[str, tuple]:
-    """Headers of many files, read concurrently from the driver (a bounded
-    prefix per file, like a listing; no file body is read)."""
+    """Headers of many files, read concurrently from the driver (only
+    the first line of each file)."""
     with ThreadPoolExecutor(max_workers=threads) as pool:
         return dict(zip(paths, pool.map(lambda p: _header(spark, p, encoding), paths)))
 
