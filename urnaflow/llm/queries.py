@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urnaflow.llm import exact, language, licences, lines, packing, pieces, pseudonyms, quality, secrets, simhash
+from urnaflow.llm import (exact, language, licences, lines, packing, pieces, products, pseudonyms, quality, secrets,
+                          simhash)
 from urnaflow.llm.shared import read_documents
 
 WORD_VOCABULARY, PIECE_VOCABULARY = "word_bpe_49k.json", "piece_bpe_32k.model"
@@ -100,3 +101,13 @@ def licences_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_min("places")["start"].alias("first_word"), F.array_max("places")["start"].alias("last_word"),
         F.array_join(F.array_sort(named), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union(named, quoted)), ",").alias("labels"), score.alias("score"))
+
+
+def nearest_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding with all others,
+    after rounding the components down to 64ths."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    rounded = F.transform("embedding", lambda x: F.floor(F.lit(64) * x.cast("double")))
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return products.top_products(vectors.select("vec_id", F.when(usable, rounded).alias("vector")),
+                                 F.col("vec_id") % 20 == 0, k=20)
