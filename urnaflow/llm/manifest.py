@@ -84,8 +84,9 @@ def build_manifest(rows: DataFrame, group: str, order: list[str], leaf: str, kee
     null first, then by leaf; so rows that repeat stand side by side, each a leaf
     of its own.  The leaves have the columns ``keep`` too, whose names must differ
     from those of ``Manifest``.  A group's only leaf is its subroot, and an empty table has no root."""
-    chosen = rows.select(F.col(group).alias("group"), F.struct(*order).alias("order"), F.col(leaf).alias("leaf"),
-                         F.struct(F.lit(0), *keep).alias("kept"))
+    # Stored, as sorting reads its input twice and the digests are dear.
+    chosen = materialize(rows.select(F.col(group).alias("group"), F.struct(*order).alias("order"), F.col(leaf).alias("leaf"),
+                         F.struct(F.lit(0), *keep).alias("kept")))
     placed = materialize(global_position(chosen, [F.col("group"), F.col("order"), F.col("leaf")], "place"))
     spans = placed.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("size"))
     trees = materialize(global_position(spans, [F.col("first")], "tree").withColumn("height", _height(F.col("size"))))
@@ -106,33 +107,39 @@ def build_manifest(rows: DataFrame, group: str, order: list[str], leaf: str, kee
 
 
 def _descend(requests: DataFrame, starts: DataFrame, records: DataFrame, levels: int) -> DataFrame:
-    """(tree, rank, path) of each requested (tree, height, rank), from the roots in
-    ``starts`` (tree, height, digest, path).
+    """The requests (tree, height, rank and others) with their ``path``, from the
+    roots in ``starts`` (tree, height, digest, path).
 
     Requests travel together as long as they take the same way, so a level has as
-    many rows as it has nodes to pass.  Steps are collected from the root down and
-    put in front of those before, so ``path`` reads from the leaf up."""
-    wanted = {0: requests.select("tree", "height", "rank").distinct()}
+    many rows as it has nodes to pass, and a request is only alone in the end.
+    Steps are collected from the root down and put in front of those before, so
+    ``path`` reads from the leaf up."""
+    digit = F.col("rank").bitwiseAND((1 << BITS) - 1)
+    run = ["tree", "height", F.shiftright("rank", BITS).alias("rank")]
+    asked = F.struct(digit.alias("digit"), F.struct(*requests.columns).alias("request"))
+    turn = F.struct(digit.alias("digit"))
+    turns = {}
     for level in range(1, levels + 1):
-        below = wanted[level - 1].where(F.col("height") >= level)
-        wanted[level] = materialize(
-            below.groupBy("tree", "height", F.shiftright("rank", BITS).alias("rank"))
-            .agg(F.collect_set(F.col("rank").bitwiseAND((1 << BITS) - 1)).alias("digits")))
+        below = turns[level - 1] if level > 1 else requests
+        turns[level] = materialize(below.where(F.col("height") >= level).groupBy(*run)
+                                   .agg(F.collect_list(turn if level > 1 else asked).alias("turns")))
+    alone = starts.where("height = 0").select("tree", "path")
+    found = requests.where("height = 0").join(alone, "tree").select(*requests.columns, "path")
     here = starts.withColumn("rank", F.lit(0).cast("long"))
-    found = [here.where("height = 0")]
     passing = here.limit(0)
     for level in range(levels, 0, -1):
-        passing = passing.union(here.where(F.col("height") == level))
-        chosen = passing.join(wanted[level], ["tree", "height", "rank"]).join(records, "digest").select(
-            "tree", "height", "rank", "path", "children", F.explode("digits").alias("digit"))
-        before = F.slice("children", F.lit(1), F.col("digit").cast("int"))
-        after = F.slice("children", F.col("digit").cast("int") + 2, F.lit(1 << BITS))
-        step = F.struct(F.col("digit").alias("position"), F.concat(before, after).alias("siblings"))
-        passing = chosen.select(
-            "tree", "height", F.get("children", F.col("digit").cast("int")).alias("digest"),
-            F.concat(F.array(step.cast(STEP)), "path").alias("path"),
-            F.shiftleft("rank", BITS).bitwiseOR(F.col("digit")).alias("rank"))
-    return reduce(DataFrame.union, [*found, passing]).select("tree", "rank", "path")
+        passing = passing.unionByName(here.where(F.col("height") == level))
+        chosen = passing.join(turns[level], ["tree", "height", "rank"]).join(records, "digest").select(
+            "tree", "height", "rank", "path", "children", F.explode("turns").alias("turn"))
+        at = F.col("turn.digit").cast("int")
+        others = F.concat(F.slice("children", F.lit(1), at), F.slice("children", at + 2, F.lit(1 << BITS)))
+        step = F.struct(F.col("turn.digit").alias("position"), others.alias("siblings")).cast(STEP)
+        path = F.concat(F.array(step), "path").alias("path")
+        if level == 1:
+            return found.unionByName(chosen.select("turn.request.*", path))
+        passing = chosen.select("tree", "height", F.get("children", at).alias("digest"), path,
+                                F.shiftleft("rank", BITS).bitwiseOR(F.col("turn.digit")).alias("rank"))
+    return found
 
 
 def prove(manifest: Manifest, requests: DataFrame) -> DataFrame:
@@ -142,13 +149,13 @@ def prove(manifest: Manifest, requests: DataFrame) -> DataFrame:
     no_steps = F.array().cast(f"array<{STEP}>")
     trees = manifest.trees.select("tree", "height", "subroot")
     height = F.lit(manifest.height).alias("height")
-    over = trees.select(F.lit(0).alias("tree"), height, (F.col("tree") - 1).alias("rank"))
+    over = trees.select(F.lit(0).alias("tree"), height, (F.col("tree") - 1).alias("rank"),
+                        F.struct("tree", "height", F.col("subroot").alias("digest")).alias("below"))
     root = trees.sparkSession.range(1).select(F.lit(0).alias("tree"), height, F.lit(manifest.root).alias("digest"),
                                               no_steps.alias("path"))
-    upper = _descend(over, root, manifest.records, manifest.height).select((F.col("rank") + 1).alias("tree"), "path")
-    starts = trees.join(upper, "tree").select("tree", "height", F.col("subroot").alias("digest"), "path")
+    starts = _descend(over, root, manifest.records, manifest.height).select("below.*", "path")
     levels = trees.agg(F.max("height")).first()[0] or 0
-    return requests.join(_descend(requests, materialize(starts), manifest.records, levels), ["tree", "rank"])
+    return _descend(requests, materialize(starts), manifest.records, levels)
 
 
 def fold(leaf: Column, path: Column) -> Column:

@@ -76,7 +76,7 @@ def fragments(words: np.ndarray, ends: np.ndarray, min_words: int, min_periods:
         boundaries = boundaries[long_enough[boundaries]]
         seed = min(octave, SEED)
         found = []
-        for at in np.array_split(boundaries, len(boundaries) * octave // 4_000_000 + 1):
+        for at in np.array_split(boundaries, len(boundaries) * octave // 500_000 + 1):
             at, shift = np.repeat(at, octave), np.tile(np.arange(octave, 2 * octave), len(at))
             for k in range(seed):
                 inside = at + shift + k < n
