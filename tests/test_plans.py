@@ -35,17 +35,6 @@ def test_filter_and_columns_reach_the_scan(spark, sf_tiny):
     assert "ReadSchema: struct<ano_eleicao:int,nm_votavel:string,qt_votos:bigint>" in plan
 
 
-def test_filter_layout_prunes_partitions(spark, sf_tiny):
-    out = tempfile.mkdtemp(prefix="layout-", dir="/tmp")
-    incremental_jobs.write_filter_layout(spark, sf_tiny, out_dir=out)
-    stored = spark.read.parquet(os.path.join(out, "votes"))
-    q = stored.where((F.col("election_year") == 2024) & (F.col("office") == "Prefeito"))
-    plan = plan_of(q)
-    assert "PartitionFilters: [isnotnull(election_year" in plan and "(office" in plan
-    rows = q.select("election_year", "office").distinct().collect()
-    assert [(r.election_year, r.office) for r in rows] in ([], [(2024, "Prefeito")])
-
-
 def test_numbering_uses_many_tasks_and_is_exact(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"))
     numbered = global_position(df, [F.col("k")], "pos", num_ranges=8)

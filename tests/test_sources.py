@@ -154,10 +154,9 @@ def test_transcoded_files_hold_exactly_the_text(spark):
     from urnaflow.sinks.files import write_named_texts
     # Made-up contents: no final line end, a final quote, CR line ends, one character.
     items = [("a.csv", 'X,Y\r\n1,"b"'), ("sub/b.csv", "X\rY\r"), ("c.csv", "Z"), ("d.csv", "")]
-    rows = spark.createDataFrame([(p.encode().hex(), t, len(t) > 0) for p, t in items],
-                                 "target string, value string, non_empty boolean")
+    rows = spark.createDataFrame(items, "target string, value string")
     out = tempfile.mkdtemp(prefix="exact-", dir="/tmp")
-    write_named_texts(rows, out, lambda h: bytes.fromhex(h).decode())
+    write_named_texts(rows, out)
     for path, text in items:
         with open(os.path.join(out, path), "rb") as f:
             assert f.read() == text.encode("utf-8")

@@ -134,6 +134,7 @@ def build_star_from_files(spark: SparkSession, tables_dir: str, out_dir: str | N
     parsed = {"listings": csv_files.place_file_rows(files), "ballots": csv_files.vote_file_rows(files)}
     for name, rows in parsed.items():
         sinks.replace_table(rows.withColumnRenamed("path", "source_file"), f"{out_dir}/parsed_{name}")
+    sinks.empty_star(spark, out_dir)
     places = write_places(spark, spark.read.parquet(f"{out_dir}/parsed_listings"), out_dir)
     votes = write_votes(spark, spark.read.parquet(f"{out_dir}/parsed_ballots"), places, out_dir)
     check_star(places, votes)

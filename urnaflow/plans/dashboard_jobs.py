@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from urnaflow.operators import dashboard, facets, star
 from urnaflow.operators.selection import Selection
-from urnaflow.plans.star_inputs import logged_selection, star_frames
+from urnaflow.plans.star_inputs import first_selection, logged_selection, star_frames
 from urnaflow.session import materialize
 from urnaflow.sources import tables
 
@@ -90,8 +90,9 @@ def require_selection(spark: SparkSession, tables_dir: str, sel: Selection | Non
 def dashboard_answer(spark: SparkSession, tables_dir: str, sel: Selection | None = None) -> DataFrame:
     """Everything the dashboard shows for a selection, as one table: column
     ``part`` tells the ranked results, the total, the markers and the map's
-    focus apart.  No rows without any filter."""
-    sel = sel if sel is not None else logged_selection(spark, tables_dir)
+    focus apart.  Without a selection, the first logged request that sets a filter
+    gives it.  No rows without any filter."""
+    sel = sel if sel is not None else first_selection(tables.filter_requests(spark, tables_dir))
     frames = dashboard.dashboard(materialize(_detail(spark, tables_dir, sel)), sel)
     parts = [frames["results"].withColumn("part", F.lit("result")),
              frames["total"].select(F.lit("total").alias("part"), F.col("total_votes").alias("votes")),

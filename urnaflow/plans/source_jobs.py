@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import binascii
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urnaflow.session import scratch_path
+from urnaflow.session import materialize, scratch_path
 from urnaflow.sinks import files as file_sink
 from urnaflow.sinks.tables import replace_table
 from urnaflow.sources import csv_files, encodings, tables
@@ -63,9 +62,13 @@ def union_history(frames: list[DataFrame]) -> DataFrame:
 
 
 def union_vote_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vote-line history plus the lines of newly arrived raw vote files."""
+    """The vote-line history plus the lines of newly arrived raw vote files.  With
+    neither a history nor a vote file there is nothing to stack, and the job fails."""
     history = tables.ballot_counts(spark, tables_dir)
-    new = csv_files.vote_file_rows(tables.source_files(spark, tables_dir)).withColumnRenamed("path", "source_file")
+    files = tables.source_files(spark, tables_dir)
+    if history.isEmpty() and files.where(csv_files.file_kind(F.col("path")) == "vote").isEmpty():
+        raise ValueError("no vote files to stack")
+    new = csv_files.vote_file_rows(files).withColumnRenamed("path", "source_file")
     return union_history([history, new])
 
 
@@ -74,15 +77,11 @@ def transcode_source_files(spark: SparkSession, tables_dir: str, out_dir: str |
     ``<stem>_utf8<ext>`` under ``out_dir`` (a folder separate from the
     sources, mirroring their sub-folders); return (path, charset, text, lines).
 
-    Files go through Spark's committed writer (temporary names until the task
-    commits), so a retried task leaves no partial file; each written file's
-    bytes are the UTF-8 encoding of ``text``."""
+    Each file is decoded once.  Files go through Spark's committed writer
+    (temporary names until the task commits), so a retried task leaves no partial
+    file; each written file's bytes are the UTF-8 encoding of ``text``."""
     out_dir = out_dir or scratch_path(spark, "utf8")
-    src = tables.source_files(spark, tables_dir)
-    converted = csv_files.transcoded(src)
+    converted = materialize(csv_files.transcoded(tables.source_files(spark, tables_dir)))
     target = F.regexp_replace(F.col("path"), r"^(.*?)(\.[^./]*)?$", "$1_utf8$2")
-    staged = converted.select(F.hex(F.encode(target, "UTF-8")).alias("target"), F.col("text").alias("value"),
-                              (F.length("text") > 0).alias("non_empty"))
-    file_sink.write_named_texts(staged, out_dir, lambda h: binascii.unhexlify(h).decode("utf-8"))
+    file_sink.write_named_texts(converted.select(target.alias("target"), F.col("text").alias("value")), out_dir)
     return converted
-

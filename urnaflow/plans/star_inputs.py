@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,4 +123,26 @@ def logged_selection(spark: SparkSession, tables_dir: str, require: tuple[str, .
     return Selection(**values)
 
 
-__all__ = ["StarFrames", "star_frames", "star_from_tables", "logged_selection", "strip_text"]
+#: A number that no zone, section or year has.
+NO_NUMBER = -(1 << 62)
+
+
+def first_selection(requests: DataFrame) -> Selection:
+    """The selection of the first request (lowest request_id) that sets a filter;
+    empty if none does.
+
+    A number filter matches the number whose plain digits it holds: ``24`` does,
+    while ``24.0``, ``024`` and ``+24`` match nothing."""
+    columns = [c for c, _ in REQUEST_FILTERS.values()]
+    is_set = [F.col(c).isNotNull() & (F.col(c) != "TODOS") for c in columns]
+    row = requests.where(reduce(lambda a, b: a | b, is_set)).orderBy("request_id", *columns).first()
+    values = {}
+    for name, (column, is_text) in REQUEST_FILTERS.items() if row else ():
+        value = row[column]
+        if value is not None and value != "TODOS":
+            plain = re.fullmatch("0|-?[1-9][0-9]*", value, re.ASCII)
+            values[name] = value if is_text else int(value) if plain and abs(int(value)) < 1 << 62 else NO_NUMBER
+    return Selection(**values)
+
+
+__all__ = ["NO_NUMBER", "StarFrames", "first_selection", "star_frames", "star_from_tables", "logged_selection", "strip_text"]

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urnaflow.session import path_exists
+
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the Parquet table at ``path`` in full."""
@@ -15,15 +19,28 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def drop_star_tables(spark: SparkSession, votes_table: str = "votes", places_table: str = "places") -> None:
-    """Drop the tables that a previous load registered for the star, the fact
+    """Take away the tables that a previous load registered for the star, the fact
     first (it depends on the dimension).  Safe to repeat.
 
-    Only tables whose files lie at a path of their own are dropped, which
-    leaves the files; the next load to that path replaces them."""
+    No files are deleted: a table whose files lie at a path of their own is dropped,
+    which leaves them, and one that Spark manages is renamed."""
     for name in (votes_table, places_table):
         spark.catalog.dropTempView(name)
-        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        if not spark.catalog.tableExists(name):
+            continue
+        if spark.catalog.getTable(name).tableType == "EXTERNAL":
             spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        else:
+            spark.sql(f"ALTER TABLE `{name}` RENAME TO `{name}_before_{uuid.uuid4().hex[:12]}`")
+
+
+def empty_star(spark: SparkSession, star_dir: str) -> None:
+    """Empty the stored fact, then the places, so that no vote of an earlier load
+    points to a place of the next, should that stop halfway."""
+    for part in ("votes", "places"):
+        if path_exists(spark, f"{star_dir}/{part}/_SUCCESS"):
+            schema = spark.read.parquet(f"{star_dir}/{part}").schema
+            replace_table(spark.createDataFrame([], schema), f"{star_dir}/{part}")
 
 
 def register_star_tables(spark: SparkSession, star_dir: str, votes_table: str, places_table: str) -> None:
@@ -32,21 +49,6 @@ def register_star_tables(spark: SparkSession, star_dir: str, votes_table: str, p
         spark.catalog.createTable(name, f"{star_dir}/{part}", "parquet")
 
 
-def write_fact_filter_layout(votes: DataFrame, path: str, files_per_partition_hint: int | None = None) -> None:
-    """Store the fact partitioned by election year, with rows ordered by
-    office and candidate, so a year filter prunes directories, and filters on
-    office or candidate skip files and row groups by their statistics.
-
-    Office stays an ordinary column, because a directory name cannot tell an
-    empty value from a missing one.  The ranges go down to place and section,
-    so a candidate with many rows is spread over several tasks."""
-    n = files_per_partition_hint or int(votes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = ["election_year", "office", "candidate", "place_id", "section"]
-    laid = votes.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    laid.write.mode("overwrite").partitionBy("election_year").option(
-        "parquet.bloom.filter.enabled#candidate", "true").parquet(path)
-
-
 def write_place_filter_layout(places: DataFrame, path: str) -> None:
     """Store places ordered by municipality, zone and neighborhood so Parquet
     min/max statistics let equality filters skip row groups."""
