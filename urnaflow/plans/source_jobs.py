@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from urnaflow.session import materialize, scratch_path
 from urnaflow.sinks import files as file_sink
 from urnaflow.sinks.tables import replace_table
-from urnaflow.sources import csv_files, encodings, tables
+from urnaflow.sources import charsets, csv_files, encodings, tables
 
 
 def detect_file_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,3 +85,8 @@ def transcode_source_files(spark: SparkSession, tables_dir: str, out_dir: str |
     target = F.regexp_replace(F.col("path"), r"^(.*?)(\.[^./]*)?$", "$1_utf8$2")
     file_sink.write_named_texts(converted.select(target.alias("target"), F.col("text").alias("value")), out_dir)
     return converted
+
+
+def audit_declared_charsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The charset that each delivered file's bytes suggest, beside the declared one."""
+    return charsets.audit_declared(tables.delivered_files(spark, tables_dir))

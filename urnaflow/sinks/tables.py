@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urnaflow.functions.geo import hilbert_position
 from urnaflow.session import path_exists
 
 
@@ -58,9 +59,12 @@ def write_place_filter_layout(places: DataFrame, path: str) -> None:
 
 
 def write_spatial_layout(cells: DataFrame, path: str) -> None:
-    """Store places clustered by grid cell: range-partitioned and sorted on
-    (cell_y, cell_x, latitude, longitude), so a bounding-box filter on the
-    coordinates skips files and row groups by their statistics."""
+    """Store places in the order of their grid cells on a Hilbert curve, which keeps
+    every file's places in a compact area: a bounding-box filter on the coordinates
+    skips files and row groups by their statistics.  Places without a cell come last."""
     n = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col("cell_y").asc_nulls_last(), F.col("cell_x").asc_nulls_last(), "latitude", "longitude"]
-    cells.repartitionByRange(n, *order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+    half = 1 << 19
+    x, y = (F.greatest(F.lit(0), F.least(F.col(c) + half, F.lit(2 * half - 1))) for c in ("cell_x", "cell_y"))
+    placed = cells.withColumn("_curve", F.when(F.col("cell_x").isNotNull(), hilbert_position(x, y, 20)))
+    order = [F.col("_curve").asc_nulls_last(), "cell_y", "cell_x", "latitude", "longitude"]
+    placed.repartitionByRange(n, *order).sortWithinPartitions(*order).drop("_curve").write.mode("overwrite").parquet(path)
