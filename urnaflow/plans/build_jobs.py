@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from urnaflow.operators import star
 from urnaflow.session import scratch_path
 from urnaflow.sinks import tables as sinks
-from urnaflow.sources import csv_files, tables
+from urnaflow.sources import csv_files, folder_lines, tables
 
 PLACE_SOURCE_COLUMNS = ["source_file", "source_line", "name", "zona", "localidade", "endereco", "bairro",
                         "latitude", "longitude"]
@@ -131,8 +131,22 @@ def build_star_from_files(spark: SparkSession, tables_dir: str, out_dir: str | N
     files = tables.delivered_files(spark, tables_dir)
     sinks.replace_table(csv_files.decoded_files(files).select("path", "charset"), f"{out_dir}/charsets")
     sinks.replace_table(csv_files.check_required_columns(files).where("not ok"), f"{out_dir}/rejected_files")
-    parsed = {"listings": csv_files.place_file_rows(files), "ballots": csv_files.vote_file_rows(files)}
-    for name, rows in parsed.items():
+    return _star_of_parsed(spark, csv_files.place_file_rows(files), csv_files.vote_file_rows(files), out_dir)
+
+
+def build_star_from_folder(spark: SparkSession, folder: str, charsets: DataFrame | None = None,
+                           out_dir: str | None = None) -> DataFrame:
+    """``build_star_from_files`` for files that lie in a folder, below the same paths.
+
+    Large files are read in byte ranges by several tasks.  ``charsets`` (path,
+    charset) may declare the charsets of some."""
+    lines = folder_lines.folder_data_lines(spark, folder, charsets)
+    return _star_of_parsed(spark, csv_files.place_rows(lines), csv_files.vote_rows(lines),
+                           out_dir or scratch_path(spark, "star"))
+
+
+def _star_of_parsed(spark: SparkSession, listings: DataFrame, ballots: DataFrame, out_dir: str) -> DataFrame:
+    for name, rows in (("listings", listings), ("ballots", ballots)):
         sinks.replace_table(rows.withColumnRenamed("path", "source_file"), f"{out_dir}/parsed_{name}")
     sinks.empty_star(spark, out_dir)
     places = write_places(spark, spark.read.parquet(f"{out_dir}/parsed_listings"), out_dir)

@@ -192,8 +192,8 @@ def dropped_lines(files: DataFrame) -> DataFrame:
     return d.where(F.col("n_fields") > F.col("n_header")).select("path", "line_no", "line", "n_fields", "n_header")
 
 
-def _rows_of_kind(files: DataFrame, kind: str, required: list[str]) -> DataFrame:
-    d = data_lines(files).where((F.col("kind") == kind) & (F.col("n_fields") <= F.col("n_header")))
+def _rows_of_kind(lines: DataFrame, kind: str, required: list[str]) -> DataFrame:
+    d = lines.where((F.col("kind") == kind) & (F.col("n_fields") <= F.col("n_header")))
     ok = F.lit(True)
     for name in required:
         ok = ok & F.array_contains(F.col("header"), F.lit(name))
@@ -207,14 +207,24 @@ def _rows_of_kind(files: DataFrame, kind: str, required: list[str]) -> DataFrame
 
 def place_file_rows(files: DataFrame) -> DataFrame:
     """Rows of the place-listing files whose header has every required column; values stay text."""
-    rows = _rows_of_kind(files, "place", PLACE_REQUIRED)
+    return place_rows(data_lines(files))
+
+
+def place_rows(lines: DataFrame) -> DataFrame:
+    """``place_file_rows`` from data lines with their header."""
+    rows = _rows_of_kind(lines, "place", PLACE_REQUIRED)
     return rows.select("path", "source_line", "name", "zona", "localidade", "endereco", "bairro",
                        "latitude", "longitude")
 
 
 def vote_file_rows(files: DataFrame) -> DataFrame:
     """Rows of the vote-count files whose header has every required column; number columns hold the integer written, else null."""
-    rows = _rows_of_kind(files, "vote", VOTE_REQUIRED)
+    return vote_rows(data_lines(files))
+
+
+def vote_rows(lines: DataFrame) -> DataFrame:
+    """``vote_file_rows`` from data lines with their header."""
+    rows = _rows_of_kind(lines, "vote", VOTE_REQUIRED)
     cols = []
     for name in VOTE_REQUIRED:
         c = F.col(name.lower())
