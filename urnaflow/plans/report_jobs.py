@@ -7,8 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from urnaflow.operators import fuzzy, quality, requests, results, star
+from urnaflow.operators import fuzzy, quality, requests, results, star, yearly
 from urnaflow.plans.star_inputs import logged_selection, star_frames
+from urnaflow.session import scratch_path
+from urnaflow.sinks.tables import replace_table
 from urnaflow.sources import tables
 
 
@@ -189,3 +191,12 @@ def repair_listings_from_description(spark: SparkSession, tables_dir: str) -> Da
 def request_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, repeats and arrival delays of the request log per day."""
     return requests.latency_report(tables.filter_requests(spark, tables_dir))
+
+
+def estimate_any_year_range(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store one summary for each municipality and year in ``out_dir``; candidates and
+    section votes of every range of years from them."""
+    out_dir = out_dir or scratch_path(spark, "yearly")
+    frames = star_frames(spark, tables_dir)
+    replace_table(yearly.yearly_summaries(frames.votes, frames.places), f"{out_dir}/yearly_summaries")
+    return yearly.estimate_ranges(spark.read.parquet(f"{out_dir}/yearly_summaries"))
