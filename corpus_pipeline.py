@@ -32,7 +32,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     profiles = language.train_profiles(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    known = docs.withColumn(found, language.language_of(F.col("text"), profiles)["lang"])
+    # Exploded, so that the filter below does not make Spark identify each text a second time.
+    known = docs.select("*", F.explode(F.array(language.language_of(F.col("text"), profiles)["lang"])).alias(found))
     known = known.where(F.col(found) != language.UNDETERMINED)
     return known.withColumn("lang", F.coalesce("lang", found)).select(docs.columns)
 
