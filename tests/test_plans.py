@@ -4,7 +4,6 @@ the JVM, and numbering spreads over many tasks."""
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from hypothesis import given, settings
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 
 from urnaflow.functions.text import normalize_key
 from urnaflow.operators.ranking import global_position
-from urnaflow.plans import incremental_jobs
 
 
 def plan_of(df) -> str:
