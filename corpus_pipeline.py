@@ -80,7 +80,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the documents' tokens into training sequences.  A null or empty text is
     its end token alone; rows that repeat are packed as often."""
-    return packing.pack_documents(docs, queries.tokenizer_file(queries.WORD_VOCABULARY))
+    return packing.pack_documents(docs, queries.tokenizer_file(queries.WORD_VOCABULARY), keep_encoder=False)
 
 
 STAGES = [
