@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from urnaflow.llm.shared import send_code
 
@@ -145,11 +146,12 @@ def language_of(text: Column, profiles: LanguageProfiles) -> Column:
     """A struct (lang, score, languages) for each text.  ``lang`` is ``und``
     for a null text, one without letters, and when no language was learned."""
     send_code()
+    arrow = to_arrow_schema(StructType.fromDDL(f"found {PREDICTION}")).field("found").type
 
-    @F.pandas_udf(PREDICTION)
-    def run(texts: pd.Series) -> pd.DataFrame:
-        found = [identify(t, profiles) for t in texts]
-        return pd.DataFrame({"lang": [f[0] for f in found], "score": [f[1] for f in found],
-                             "languages": [[{"lang": k, "share": s} for k, s in f[2]] for f in found]})
+    @F.arrow_udf(PREDICTION)
+    def run(texts: pa.Array) -> pa.Array:
+        found = (identify(t.as_py(), profiles) for t in texts)  # one text at a time, which bounds memory
+        return pa.array([{"lang": lang, "score": score, "languages": [{"lang": k, "share": s} for k, s in some]}
+                         for lang, score, some in found], arrow)
 
     return run(text)

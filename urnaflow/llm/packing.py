@@ -124,7 +124,8 @@ def fill_windows(lengths: list[int], capacity: int) -> list[list[int]]:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
-                   capacity: int = CAPACITY, end_id: int = 2, windows: int = WINDOWS) -> DataFrame:
+                   capacity: int = CAPACITY, end_id: int = 2, windows: int = WINDOWS,
+                   keep_encoder: bool = True) -> DataFrame:
     """One row for each piece of a document: where it starts in its document,
     its length and ids (``tokens``, unsigned 32-bit little-endian), and its
     sequence and offset there.
@@ -133,7 +134,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     token.  Only documents longer than the capacity are cut, and the one with
     which a set of windows is full.  Documents are packed where they lie,
     without a shuffle; each partition leaves at most one window partly empty.
-    Rows that repeat are packed each time."""
+    Rows that repeat are packed each time.
+
+    Workers keep the tokenizer and the words they know for their next partition.
+    Without ``keep_encoder`` they drop them after each, which takes more time but
+    leaves the memory to what the application does next."""
     target = max(1, windows * (capacity - min(SLACK, capacity // 16)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,5 +179,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                         waiting, held = [], 0
         if waiting:
             yield packed()
+        if not keep_encoder:
+            _encoder.cache_clear()
 
     return id_and_text(docs, id_col, text_col).mapInArrow(run, PIECES)

@@ -15,7 +15,7 @@ import zlib
 from functools import cache
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -127,9 +127,9 @@ def redacted(text: Column) -> Column:
     """``redact`` as a column expression; null stays null."""
     send_code()
 
-    @F.pandas_udf("string")
-    def run(texts: pd.Series) -> pd.Series:
-        return texts.map(redact, na_action="ignore").astype(object)
+    @F.arrow_udf("string")
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array((redact(t.as_py()) for t in texts), pa.string())
 
     return run(text)
 
