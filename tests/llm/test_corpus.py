@@ -8,6 +8,7 @@ import base64
 import os
 import re
 from collections import Counter
+from itertools import product
 from hashlib import sha256
 
 import numpy as np
@@ -180,6 +181,26 @@ def test_pieces_follow_their_probabilities(spark):
     assert [back[k]["text"] for k in range(len(ODD))] == ODD
 
 
+def test_long_words_are_drawn_from_one_lattice():
+    # 70 characters without a blank: those outside the vocabulary have one spelling, so only "there" can be cut.
+    sampler = pieces._sampler(vocabulary("piece_bpe_32k.model"), 0.5)
+    weight = {sampler.texts[k].decode(): float(np.exp(w)) for k, w in zip(sampler.ids, sampler.weights) if k >= 0}
+    rare = "\U00020000"
+    assert rare not in weight
+    want = {}
+    for cuts in product((False, True), repeat=4):
+        cut = tuple("".join(c + "|" * here for c, here in zip("there", (*cuts, False))).split("|"))
+        if all(piece in weight for piece in cut):
+            want[cut] = np.prod([weight[piece] for piece in cut])
+    known = len(sampler.words)
+    drawn = sampler.encode([rare * 60 + "there" + rare * 5] * 5000, np.arange(5000, dtype=np.uint64))
+    spelled = set(sampler.bytes.tolist())
+    seen = Counter(tuple(sampler.texts[k].decode() for k in ids if k not in spelled) for ids in drawn)
+    assert set(seen) <= set(want) and len(sampler.words) == known
+    for cut, w in want.items():
+        assert abs(seen[cut] / 5000 - w / sum(want.values())) < 0.03
+
+
 def test_repeated_lines(spark):
     texts = ["a\nb\nc\nd", "x\nb\nc\nd\ny", "a\nb\nc\nd\nz", "b\nc", "r\nr\nr\nr\nr", "\n\n\n\n", "\n\n\n\n"]
     found = by_id(lines.drop_repeated_lines(frame(spark, texts)))

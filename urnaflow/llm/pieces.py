@@ -22,10 +22,9 @@ from sentencepiece import SentencePieceProcessor
 
 from urnaflow.llm.shared import id_and_text, send_code
 
-#: A lattice spans a word with the blank before it; longer words are cut, so a text without any blank is no problem.
-LONGEST_WORD = 64
-#: Words whose lattices a worker remembers, at some hundred bytes each.
-CACHED_WORDS = 250_000
+#: Words whose lattices a worker remembers, at some hundred bytes each, and the length from which a word, the
+#: whole text where there are no blanks, is forgotten after use.
+CACHED_WORDS, LONG_WORD = 250_000, 64
 #: Rows that are sampled together.
 ROWS = 1024
 BLANK = "▁"
@@ -137,21 +136,25 @@ class PieceSampler:
         words: list[str | tuple[str]] = []
         sizes = []
         for text in texts:
-            before = len(words)
             parts = text.split(" ")
-            cut = max(map(len, parts)) >= LONGEST_WORD
             if parts[0]:
                 words.append((parts[0],))
             words += parts[1:]
-            if cut:
-                words[before:] = _cut(words[before:])
-            sizes.append(len(words) - before)
+            sizes.append(len(parts) - (not parts[0]))
         if len(self.words) > CACHED_WORDS:
             self._forget()
         number = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
         unknown = np.flatnonzero(number < 0)
+        long: list[str | tuple[str]] = []
         if len(unknown):
-            self._learn(list(dict.fromkeys(words[k] for k in unknown)))
+            short = []
+            for word in dict.fromkeys(words[k] for k in unknown):
+                (short if len(word[0] if isinstance(word, tuple) else word) < LONG_WORD else long).append(word)
+            if short:
+                self._learn(short)
+            remembered = self.first, self.last, self.arcs, self.shares, self.lengths, self.pieces
+            if long:
+                self._learn(long)
             number[unknown] = [self.words[words[k]] for k in unknown]
         within = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         state = _mix(np.repeat(seeds.astype(np.uint64), sizes) + _mix(within.astype(np.uint64)))
@@ -171,6 +174,10 @@ class PieceSampler:
             node = node - self.lengths[arc]
             more = node > first
             node, first, active, state = node[more], first[more], active[more], state[more]
+        if long:
+            self.first, self.last, self.arcs, self.shares, self.lengths, self.pieces = remembered
+            for word in long:
+                del self.words[word]
         ends = np.cumsum(count)
         ids = np.empty(int(count.sum()), np.int64)
         for step, (where, pieces) in enumerate(steps):
@@ -194,16 +201,6 @@ class PieceSampler:
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode()
 
 
-def _cut(words: list[str | tuple[str]]) -> list[str | tuple[str]]:
-    """Cut long words; what follows a cut has no blank before it."""
-    cut: list[str | tuple[str]] = []
-    for word in words:
-        text = word[0] if isinstance(word, tuple) else word
-        cut.append((text[:LONGEST_WORD - 1],) if isinstance(word, tuple) else text[:LONGEST_WORD - 1])
-        cut += [(text[k:k + LONGEST_WORD - 1],) for k in range(LONGEST_WORD - 1, len(text), LONGEST_WORD - 1)]
-    return cut
-
-
 def _extend(hashes: np.ndarray, letters: np.ndarray) -> np.ndarray:
     """Hashes of strings with one more letter each."""
     hashes = (hashes ^ (letters + np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
