@@ -22,6 +22,8 @@ FACT_COLUMNS = ["place_id", "election_year", "election_round", "section", "offic
                 "candidate_number", "candidate", "votes"]
 DETAIL_COLUMNS = ["place_id", "municipio", "nome_local", "bairro", "zona", "latitude", "longitude",
                   "numero_secao", "ano_eleicao", "cargo", "candidato", "total_votos"]
+#: Columns of the detail view that describe its place.
+ATTRIBUTE_COLUMNS = DETAIL_COLUMNS[:7]
 UNMATCHED_COLUMNS = ["source_file", "source_line", "nm_municipio", "nm_local_votacao",
                      "ano_eleicao", "nr_secao", "qt_votos"]
 
@@ -216,16 +218,19 @@ def section_totals(votes: DataFrame) -> DataFrame:
         F.sum("votes").alias("total_votos"))
 
 
+def place_attributes(places: DataFrame) -> DataFrame:
+    """The places' attributes, named as in the detail view."""
+    return places.select("place_id", F.col("municipality").alias("municipio"), F.col("place_name").alias("nome_local"),
+                         F.col("neighborhood").alias("bairro"), F.col("zone").alias("zona"), "latitude", "longitude")
+
+
 def vote_detail(places: DataFrame, votes: DataFrame) -> DataFrame:
     """Section totals with the place's municipality, name, neighborhood, zone
     and coordinates attached.  Places without votes have no rows.
 
     The fact is aggregated before the join, so the join sees one row per
     section total instead of one per vote line."""
-    attrs = broadcast_if_small(places.select(
-        "place_id", F.col("municipality").alias("municipio"), F.col("place_name").alias("nome_local"),
-        F.col("neighborhood").alias("bairro"), F.col("zone").alias("zona"), "latitude", "longitude"),
-        row_bytes=256, materialize=False)
+    attrs = broadcast_if_small(place_attributes(places), row_bytes=256, materialize=False)
     totals = section_totals(votes)
     return totals.join(attrs, "place_id", "inner").select(
         "place_id", "municipio", "nome_local", "bairro", "zona", "latitude", "longitude",
@@ -233,7 +238,6 @@ def vote_detail(places: DataFrame, votes: DataFrame) -> DataFrame:
         F.col("office").alias("cargo"), F.col("candidate").alias("candidato"), "total_votos")
 
 
-
 def primary_key_violations(places: DataFrame) -> DataFrame:
     """place_id values that are null or occur more than once."""
     counts = places.groupBy("place_id").agg(F.count(F.lit(1)).alias("occurrences"))
@@ -263,10 +267,7 @@ def line_detail(places: DataFrame, votes: DataFrame) -> DataFrame:
     detail view (which only pre-sums lines per section), so dashboard
     answers read this form and skip the detail's shuffle: the plan is a scan,
     a broadcast join and one partial aggregation."""
-    attrs = broadcast_if_small(places.select(
-        "place_id", F.col("municipality").alias("municipio"), F.col("place_name").alias("nome_local"),
-        F.col("neighborhood").alias("bairro"), F.col("zone").alias("zona"), "latitude", "longitude"),
-        row_bytes=256, materialize=False)
+    attrs = broadcast_if_small(place_attributes(places), row_bytes=256, materialize=False)
     return votes.join(attrs, "place_id", "inner").select(
         "place_id", "municipio", "nome_local", "bairro", "zona", "latitude", "longitude",
         F.col("section").alias("numero_secao"), F.col("election_year").alias("ano_eleicao"),

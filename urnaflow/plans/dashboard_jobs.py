@@ -114,7 +114,7 @@ def facet_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def facet_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Municipality options, ascending."""
-    return facets.facet_municipalities(_detail(spark, tables_dir))
+    return facets.facet_municipalities(star_frames(spark, tables_dir).voted_places)
 
 
 def facet_offices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,13 +125,13 @@ def facet_offices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def facet_zones(spark: SparkSession, tables_dir: str, sel: Selection | None = None) -> DataFrame:
     """Zones of the municipality of the first logged request that names one."""
     sel = sel if sel is not None else logged_selection(spark, tables_dir, ("municipality",))
-    return facets.facet_zones(_detail(spark, tables_dir), sel)
+    return facets.facet_zones(star_frames(spark, tables_dir).voted_places, sel)
 
 
 def facet_neighborhoods(spark: SparkSession, tables_dir: str, sel: Selection | None = None) -> DataFrame:
     """Neighborhood options of the municipality of the first logged request naming one."""
     sel = sel if sel is not None else logged_selection(spark, tables_dir, ("municipality",))
-    return facets.facet_neighborhoods(_detail(spark, tables_dir), sel)
+    return facets.facet_neighborhoods(star_frames(spark, tables_dir).voted_places, sel)
 
 
 def facet_sections(spark: SparkSession, tables_dir: str, sel: Selection | None = None) -> DataFrame:

@@ -131,7 +131,9 @@ def late_section_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vote_conservation_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year: input, matched and unmatched lines and votes balance."""
     sf = star_frames(spark, tables_dir)
-    return quality.vote_conservation_check(sf.ballots, sf.votes, sf.unmatched)
+    index = star.spelling_index(sf.ballots, sf.keys)
+    return quality.vote_conservation_check(sf.ballots, star.build_votes(sf.ballots, sf.keys, index),
+                                           star.unmatched_lines(sf.ballots, sf.keys, index))
 
 
 def normalized_match_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,6 +42,17 @@ class StarFrames:
     def detail(self) -> DataFrame:
         return star.vote_detail(self.places, self.votes)
 
+    @property
+    def attributes(self) -> DataFrame:
+        """The places' attributes, named as in ``detail``."""
+        return star.place_attributes(self.places)
+
+    @property
+    def voted_places(self) -> DataFrame:
+        """The attributes of places with votes.  The distinct spellings in the
+        vote lines tell which these are, so no line is joined."""
+        return self.attributes.join(star.name_pair_index(self.ballots, self.keys), "place_id", "left_semi")
+
     @property
     def lines(self) -> DataFrame:
         """Line-level detail: the same sums and distinct values as ``detail``
