@@ -7,6 +7,8 @@ import csv
 import os
 from datetime import datetime
 
+import pytest
+
 from urnaflow.sources import csv_files, encodings
 
 FILES_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
@@ -185,3 +187,9 @@ def test_csv_folder_scan_reads_long_headers(spark, tmp_path):
     names = [f"{'x' * 200}{k}" for k in range(400)] + ["NAME"]
     (tmp_path / "wide.csv").write_text(",".join(names) + "\n" + "," * 400 + "last\n")
     assert [r["name"] for r in csv_folder_scan(spark, str(tmp_path), ["NAME"]).collect()] == ["last"]
+
+
+@pytest.mark.parametrize("size", range(1, 12))
+def test_charset_is_guessed_when_the_prefix_cuts_a_character(spark, size):
+    row = encodings.detect_encodings(files(spark, [("a.csv", "ãé€𝄞".encode())]), size).first()
+    assert (row.sample_bytes, row.charset, row.confidence) == (size, "utf-8", 1.0)

@@ -23,10 +23,11 @@ def _count(text: Column, pattern: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
 
-def _valid_utf8_prefix(prefix: Column, full_length: Column, size: int) -> Column:
-    cut = full_length > F.lit(size)
-    trims = [F.is_valid_utf8(F.substring(prefix, 1, size - k)) for k in (1, 2, 3)]
-    return F.is_valid_utf8(prefix) | (cut & (trims[0] | trims[1] | trims[2]))
+def _utf8_part(prefix: Column, full_length: Column, size: int) -> Column:
+    """The prefix if it is UTF-8, without a character that its end cuts; else null."""
+    shorter = [F.substring(prefix, 1, size - k) for k in (1, 2, 3)]
+    return F.coalesce(F.when(F.is_valid_utf8(prefix), prefix),
+                      *[F.when((full_length > F.lit(size)) & F.is_valid_utf8(s), s) for s in shorter])
 
 
 def detect_encodings(files: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
@@ -36,12 +37,12 @@ def detect_encodings(files: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> Data
     latin = F.decode(F.col("_prefix"), "ISO-8859-1")
     hi_latin, hi_cp = high_half("windows-1252")
     staged = files.select("path", prefix.alias("_prefix"), F.length("content").alias("_len")).select(
-        "path", "_prefix", "_len", latin.alias("_latin"))
+        "path", "_prefix", latin.alias("_latin"), _utf8_part(F.col("_prefix"), F.col("_len"), sample_bytes).alias("_utf8"))
     n = F.greatest(F.length("_latin"), F.lit(1))
     binary = (F.col("_latin").contains("\x00")
               | (_count(F.col("_latin"), "[\\x01-\\x08\\x0E-\\x1F]") * 20 > n))
     has_bom = F.col("_latin").startswith("\u00ef\u00bb\u00bf")
-    utf8 = _valid_utf8_prefix(F.col("_prefix"), F.col("_len"), sample_bytes)
+    utf8 = F.col("_utf8").isNotNull()
     c1 = _count(F.col("_latin"), "[\\x80-\\x9F]") > 0
     charset = (F.when(F.length("_prefix") == 0, F.lit("utf-8"))
                .when(binary, F.lit(None))
@@ -49,7 +50,7 @@ def detect_encodings(files: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> Data
                .when(utf8, F.lit("utf-8"))
                .when(c1, F.lit("windows-1252"))
                .otherwise(F.lit("iso-8859-1")))
-    text = (F.when(charset.startswith("utf-8"), F.decode(F.col("_prefix"), "UTF-8"))
+    text = (F.when(charset.startswith("utf-8"), F.decode(F.col("_utf8"), "UTF-8"))
             .when(charset == "windows-1252", F.translate(F.col("_latin"), hi_latin, hi_cp))
             .otherwise(F.col("_latin")))
     plain = _count(text, "[\\p{L}\\p{N}\\p{P}\\p{S}\\p{Zs}\\t\\r\\n]")
