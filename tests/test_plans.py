@@ -4,6 +4,7 @@ the JVM, and numbering spreads over many tasks."""
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +12,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from urnaflow.functions.text import normalize_key
+from tests_support import DETAIL_SCHEMA
 from urnaflow.operators.ranking import global_position
+from urnaflow.plans import publish_jobs
 
 
 def plan_of(df) -> str:
@@ -78,3 +81,12 @@ def test_positions_stay_dense_for_branches_with_different_columns(spark, partiti
         assert tuple(found.first()) == (300_000, 1, 300_000)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_published_numbers_are_not_read_as_texts(spark):
+    out = tempfile.mkdtemp(prefix="shards-", dir="/tmp")
+    lines = spark.createDataFrame([(1, "Vila", "Escola", None, 2, -4.5, -42.0, 1, 2024, "Prefeito", "ANA", 3)], DETAIL_SCHEMA)
+    publish_jobs.publish_compact(spark, lines, out)
+    back = publish_jobs.read_compact_shards(spark, f"{out}/compact")
+    assert "v:array<array<variant>>" in back._jdf.queryExecution().analyzed().collectLeaves().head().schema().catalogString()
+    assert [(r.shard, r.year, r.candidate, r.votes) for r in back.collect()] == [(1, 2024, "ANA", 3)]
