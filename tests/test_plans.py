@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from urnaflow.functions.text import normalize_key
 from tests_support import DETAIL_SCHEMA
+from urnaflow.operators import options
 from urnaflow.operators.ranking import global_position
 from urnaflow.plans import publish_jobs
 
@@ -90,3 +91,12 @@ def test_published_numbers_are_not_read_as_texts(spark):
     back = publish_jobs.read_compact_shards(spark, f"{out}/compact")
     assert "v:array<array<variant>>" in back._jdf.queryExecution().analyzed().collectLeaves().head().schema().catalogString()
     assert [(r.shard, r.year, r.candidate, r.votes) for r in back.collect()] == [(1, 2024, "ANA", 3)]
+
+
+def test_option_lists_read_the_vote_lines_once(spark):
+    lines = spark.createDataFrame([(1, "Vila", "Escola", None, 2, -4.5, -42.0, 1, 2024, "Prefeito", "ANA", 3)], DETAIL_SCHEMA)
+    plan = plan_of(options.filter_options(lines))
+    assert plan.count("Scan ExistingRDD") == 1
+    # Between the rows of a line's lists and the sums of a place, nothing is shuffled.
+    lists = max(k for k, line in enumerate(plan.split("\n")) if "Generate explode" in line)
+    assert sum("Exchange" in line for line in plan.split("\n")[lists:]) == 1

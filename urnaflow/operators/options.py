@@ -1,8 +1,9 @@
 """The dashboard's seven option lists for every selection they depend on.
 
-One pass over the vote lines sums them by place, section, year, office and
-candidate.  All lists come from these sums, grouped once for each set of filters
-that a list may depend on.
+The vote lines are shuffled once, so that all lines of a place meet in one task.
+There they are summed for each set of year, office, section and candidate that a
+list needs.  A place has one municipality, zone and neighborhood, so sums and place
+counts for any of these filters add up from the places' sums, which are few by then.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urnaflow.functions.text import strip_text
-from urnaflow.session import materialize
 
 FILTERS = {"municipality": "string", "zone": "int", "neighborhood": "string", "election_year": "int", "office": "string"}
 #: Column of each list and the filters that narrow it.
@@ -25,6 +25,10 @@ LISTS = {
     "section": ("section", ("municipality", "zone", "neighborhood")),
     "candidate": ("candidate", ("municipality", "election_year", "office")),
 }
+#: Filters that belong to the place of a line, not to the line.
+OF_PLACE = ("municipality", "zone", "neighborhood")
+#: Tasks that the places of one municipality are dealt to, and lines of a task in a large table.
+PARTS, LINES_PER_TASK = 16, 250_000
 
 
 def _offered(column: str) -> Column:
@@ -34,26 +38,49 @@ def _offered(column: str) -> Column:
     return F.col(column).isNotNull() & (F.col(column) != (0 if column == "election_year" else ""))
 
 
-def _option_rows(summed: DataFrame, name: str) -> DataFrame:
-    """The rows of one list for each combination of its filters, set or not."""
-    column, narrowed_by = LISTS[name]
-    choices = []
-    for chosen in (c for n in range(len(narrowed_by) + 1) for c in combinations(narrowed_by, n)):
-        filters = F.struct(*[(F.col(f) if f in chosen else F.lit(None)).cast(t).alias(f) for f, t in FILTERS.items()])
-        # A filter can only be set to a value that its own list offers.
-        choices.append(F.when(reduce(and_, map(_offered, chosen), F.lit(True)), filters))
-    rows = summed.where(_offered(column)).select(F.explode(F.array_compact(F.array(*choices))).alias("filters"),
-                                                 F.col(column).cast("string").alias("value"), "place_id", "votes")
-    keys = [*FILTERS, "value"]
-    return (rows.select("filters.*", "value", "place_id", "votes")
-            .groupBy(*keys, "place_id").agg(F.sum("votes").alias("votes"))  # a place counts once
-            .groupBy(*keys).agg(F.count("*").alias("places"), F.coalesce(F.sum("votes"), F.lit(0)).alias("votes"))
-            .select(F.lit(name).alias("list"), "*"))
-
-
-def filter_options(lines: DataFrame) -> DataFrame:
+def _subsets(names: list[str]) -> list[tuple[str, ...]]:
+    return [c for n in range(len(names) + 1) for c in combinations(names, n)]
+
+
+def _all_offered(columns: tuple[str, ...]) -> Column:
+    """A filter can only be set to a value that its own list offers."""
+    return reduce(and_, map(_offered, columns), F.lit(True))
+
+
+def _if_chosen(column: str, chosen: tuple[str, ...]) -> Column:
+    return (F.col(column) if column in chosen else F.lit(None)).cast(FILTERS[column]).alias(column)
+
+
+def _line_sets() -> Column:
+    """What a vote line counts for: (set, year, office, value) for each list of line
+    values and each of its year and office filters, set or not; and once for its place."""
+    found = [F.struct(F.lit("place").alias("set"), *[_if_chosen(f, ()) for f in ("election_year", "office")],
+                      F.lit(None).cast("string").alias("value"))]
+    for name, (column, narrowed_by) in LISTS.items():
+        if column not in OF_PLACE:
+            for chosen in _subsets([f for f in narrowed_by if f not in OF_PLACE]):
+                found.append(F.when(_all_offered((column, *chosen)), F.struct(
+                    F.lit(name).alias("set"), *[_if_chosen(f, chosen) for f in ("election_year", "office")],
+                    F.col(column).cast("string").alias("value"))))
+    return F.array_compact(F.array(*found))
+
+
+def _list_rows() -> Column:
+    """The lists that a sum of places counts for, for each of their place filters, set or not."""
+    found = []
+    for name, (column, narrowed_by) in LISTS.items():
+        of_place = column in OF_PLACE
+        value = F.col(column).cast("string") if of_place else F.col("value")
+        for chosen in _subsets([f for f in narrowed_by if f in OF_PLACE]):
+            fits = (F.col("set") == ("place" if of_place else name)) & _all_offered((column, *chosen) if of_place else chosen)
+            found.append(F.when(fits, F.struct(F.lit(name).alias("list"), *[_if_chosen(f, chosen) for f in OF_PLACE],
+                                               "election_year", "office", value.alias("value"))))
+    return F.array_compact(F.array(*found))
+
+
+def filter_options(lines: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every option of every list (list, filters, value, position, places, votes) from
-    vote lines with their place's attributes.
+    vote lines with their place's attributes, summed in so many ``tasks``.
 
     A filter is null where it is unset or does not narrow the list.  Options stand
     in the order of their list: years from the newest, sections by number, all else
@@ -63,10 +90,19 @@ def filter_options(lines: DataFrame) -> DataFrame:
         strip_text(F.col("bairro")).alias("neighborhood"), F.col("numero_secao").alias("section"),
         F.col("ano_eleicao").alias("election_year"), strip_text(F.col("cargo")).alias("office"),
         strip_text(F.col("candidato")).alias("candidate"), F.col("total_votos").alias("votes"))
-    place = ["place_id", "municipality", "zone", "neighborhood"]
-    summed = materialize(typed.groupBy(*place, "section", "election_year", "office", "candidate")
-                         .agg(F.sum("votes").alias("votes")))
-    rows = reduce(DataFrame.unionByName, [_option_rows(summed, name) for name in LISTS])
+    # Places of one municipality meet in few tasks, so that their sums are few; a large one is spread.
+    dealt = typed.withColumn("part", F.pmod("place_id", F.lit(PARTS)))
+    dealt = dealt.repartition(tasks, "municipality", "part") if tasks else dealt.repartition("municipality", "part")
+    of_line = ["set", "election_year", "office", "value"]
+    by_place = dealt.select("part", "place_id", *OF_PLACE, F.explode(_line_sets()).alias("of"), "votes").select(
+        "part", "place_id", *OF_PLACE, "of.*", "votes").groupBy("part", "place_id", *OF_PLACE, *of_line).agg(
+        F.sum("votes").alias("votes"))  # a place counts once
+    inside = F.col("set").isin("place", "section")  # only these lists know zones and neighborhoods
+    summed = by_place.groupBy("municipality", *[F.when(inside, F.col(c)).alias(c) for c in ("zone", "neighborhood")],
+                              *of_line).agg(F.count("*").alias("places"), F.sum("votes").alias("votes"))
+    keys = ["list", *FILTERS, "value"]
+    rows = summed.select(F.explode(_list_rows()).alias("of"), "places", "votes").select("of.*", "places", "votes").groupBy(
+        *keys).agg(F.sum("places").alias("places"), F.coalesce(F.sum("votes"), F.lit(0)).alias("votes"))
     number = F.when(F.col("list") == "year", -F.col("value").try_cast("int")).when(
         F.col("list") == "section", F.col("value").try_cast("int"))
     order = Window.partitionBy("list", *FILTERS).orderBy(number, "value")
