@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from urnaflow.functions.text import normalize_key
 from tests_support import DETAIL_SCHEMA
-from urnaflow.operators import options
+from urnaflow.operators import options, summaries
 from urnaflow.operators.ranking import global_position
 from urnaflow.plans import publish_jobs
 
@@ -100,3 +100,9 @@ def test_option_lists_read_the_vote_lines_once(spark):
     # Between the rows of a line's lists and the sums of a place, nothing is shuffled.
     lists = max(k for k, line in enumerate(plan.split("\n")) if "Generate explode" in line)
     assert sum("Exchange" in line for line in plan.split("\n")[lists:]) == 1
+
+
+def test_groups_of_all_summaries_are_found_in_one_shuffle(spark):
+    lines = spark.createDataFrame([(1, "Vila", "Escola", None, 2, -4.5, -42.0, 1, 2024, "Prefeito", "ANA", 3)], DETAIL_SCHEMA)
+    groups = summaries.distinct_groups(lines, [(), ("zone",), ("zone", "section")], 4)
+    assert plan_of(groups).count("Exchange") == 1 and groups.count() == 3
