@@ -16,6 +16,7 @@ from tests_support import DETAIL_SCHEMA
 from urnaflow.operators import options, summaries
 from urnaflow.operators.ranking import global_position
 from urnaflow.plans import publish_jobs
+from urnaflow.sinks import filter_layout
 
 
 def plan_of(df) -> str:
@@ -106,3 +107,15 @@ def test_groups_of_all_summaries_are_found_in_one_shuffle(spark):
     lines = spark.createDataFrame([(1, "Vila", "Escola", None, 2, -4.5, -42.0, 1, 2024, "Prefeito", "ANA", 3)], DETAIL_SCHEMA)
     groups = summaries.distinct_groups(lines, [(), ("zone",), ("zone", "section")], 4)
     assert plan_of(groups).count("Exchange") == 1 and groups.count() == 3
+
+
+def test_file_index_takes_no_pattern_to_a_row(spark):
+    out = tempfile.mkdtemp(prefix="layout-", dir="/tmp")
+    row = (1, 2024, 1, 5, "Prefeito", 10, "ANA", 3, "Vila", 2, "Centro")
+    fact = spark.createDataFrame([row], "place_id long, election_year int, election_round int, section int, office string, "
+                                        "candidate_number int, candidate string, votes long, municipality string, zone int, "
+                                        "neighborhood string")
+    filter_layout.write_filter_layout(fact, out)
+    index = filter_layout.file_index(spark.read.parquet(f"{out}/fact"))
+    assert "regexp" not in plan_of(index)
+    assert index.first()["file"].startswith("election_year=2024/office_folder=is-Prefeito/part-")

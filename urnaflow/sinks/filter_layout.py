@@ -78,10 +78,15 @@ def write_filter_layout(fact: DataFrame, path: str, rows_per_file: int = ROWS_PE
      .sortWithinPartitions("election_year", FOLDER, "candidate").drop("curve")
      .write.mode("overwrite").partitionBy("election_year", FOLDER).parquet(f"{path}/fact"))
     stored = spark.read.parquet(f"{path}/fact")
+    file_index(stored).coalesce(1).write.mode("overwrite").parquet(f"{path}/files")
+
+
+def file_index(stored: DataFrame) -> DataFrame:
+    """The rows of each file of a stored fact, and the values in it, hashed."""
     held = [F.collect_set(_hashed(F.col(c), STORED[c][1])).alias(c) for c in INDEXED]
-    file = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+/[^/]+)$", 1)  # below the fact's folder
-    (stored.groupBy(file.alias("file"), "election_year", "office")
-     .agg(F.count("*").alias("rows"), *held).coalesce(1).write.mode("overwrite").parquet(f"{path}/files"))
+    # The path below the fact's folder; cut out without a pattern, as every row has it.
+    file = F.substring_index("_metadata.file_path", "/", -3)
+    return stored.groupBy(file.alias("file"), "election_year", "office").agg(F.count("*").alias("rows"), *held)
 
 
 def _hashed(value: Column, is_text: bool) -> Column:
