@@ -17,6 +17,10 @@ from urnaflow.operators.star import (broadcast_if_small, keyed_listings, resolve
                                      resolved_with_municipality_key)
 
 
+#: Hashes of vote lines that one task counts.
+HASHES_PER_TASK = 1_000_000
+
+
 def coordinate_quality(listings: DataFrame) -> DataFrame:
     """Parsed coordinates of every listing row with missing, zero and
     decimal-comma flags."""
@@ -97,18 +101,20 @@ def namesake_place_merges(listings: DataFrame, keys: DataFrame) -> DataFrame:
 def repeated_vote_lines(ballots: DataFrame) -> DataFrame:
     """Groups of lines of one file equal in every column but the line number.
 
-    Only (file, 64-bit row hash, line) is shuffled to find candidate groups;
-    the few lines in hash groups of two or more are then grouped on their
-    full values, so hash collisions cannot merge different lines."""
+    Only a 64-bit hash of each line is shuffled to find candidate groups; the
+    few lines in hash groups of two or more are then grouped on their full
+    values, so hash collisions cannot merge different lines.  Hashes are dealt
+    out before they are counted: nearly all differ, so a count in every task
+    that reads lines would hold all of its hashes and save nothing."""
     cols = [c for c in ballots.columns if c != "source_line"]
-    others = [c for c in cols if c != "source_file"]
     # Each value is wrapped in a struct so that nulls hash distinctly.
-    h = F.xxhash64(*[F.struct(F.col(c)) for c in others]).alias("_h")
-    hashed = ballots.select("source_file", h, "source_line")
-    candidates = hashed.groupBy("source_file", "_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    h = F.xxhash64(*[F.struct(F.col(c)) for c in cols]).alias("_h")
+    tasks = 1 + ballots.count() // HASHES_PER_TASK
+    candidates = ballots.select(h).repartition(tasks, "_h").groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(
+        F.col("_n") >= 2)
     # Usually few: broadcast after measuring, so the lines are not shuffled for the semi-join.
-    candidates = broadcast_if_small(candidates.select("source_file", "_h"))
-    suspects = ballots.withColumn("_h", h).join(candidates, ["source_file", "_h"], "left_semi")
+    candidates = broadcast_if_small(candidates.select("_h"))
+    suspects = ballots.withColumn("_h", h).join(candidates, "_h", "left_semi")
     groups = suspects.groupBy(*cols).agg(F.min("source_line").alias("first_line"),
                                          F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") >= 2).select("source_file", "first_line", "copies",
