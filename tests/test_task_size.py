@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from urnaflow.operators import quality
+from urnaflow.operators import quality, star
 
 
 def dealt_out_before(df, partial: str) -> bool:
@@ -19,3 +19,12 @@ def test_hashes_of_vote_lines_are_dealt_out_before_they_are_counted(spark, monke
     lines = spark.createDataFrame(rows, "source_file string, source_line int, nm_votavel string, qt_votos long")
     assert [tuple(r) for r in quality.repeated_vote_lines(lines).collect()] == [("a.csv", 2, 2, 1)]
     assert dealt_out_before(counted[0], "partial_count")
+
+
+def test_vote_lines_are_dealt_out_before_they_are_summed_by_section(spark):
+    rows = [(1, 2024, 7, "Prefeito", "ANA", 2), (1, 2024, 7, "Prefeito", "ANA", 3), (1, 2024, None, "Prefeito", "ANA", None)]
+    votes = spark.createDataFrame(
+        rows, "place_id long, election_year int, section int, office string, candidate string, votes long")
+    totals = star.section_totals(votes)
+    assert sorted((r.section or 0, r.total_votos) for r in totals.collect()) == [(0, None), (7, 5)]
+    assert dealt_out_before(totals, "partial_sum")
