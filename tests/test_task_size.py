@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from urnaflow.operators import quality, star
+from urnaflow.sinks import tables as sinks
 
 
 def dealt_out_before(df, partial: str) -> bool:
@@ -28,3 +31,10 @@ def test_vote_lines_are_dealt_out_before_they_are_summed_by_section(spark):
     totals = star.section_totals(votes)
     assert sorted((r.section or 0, r.total_votos) for r in totals.collect()) == [(0, None), (7, 5)]
     assert dealt_out_before(totals, "partial_sum")
+
+
+def test_one_year_of_the_fact_is_replaced(spark):
+    path = tempfile.mkdtemp(prefix="years-", dir="/tmp")
+    for year, votes in ((2020, 1), (2024, 2), (2024, 3)):
+        sinks.replace_year(spark.createDataFrame([(year, votes)], "election_year int, votes long"), path, year)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select("election_year", "votes").collect()) == [(2020, 1), (2024, 3)]
