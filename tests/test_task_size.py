@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
-from urnaflow.operators import quality, star
+from tests_support import DETAIL_SCHEMA
+from urnaflow.operators import documents, quality, star
 from urnaflow.sinks import tables as sinks
 
 
@@ -38,3 +39,12 @@ def test_one_year_of_the_fact_is_replaced(spark):
     for year, votes in ((2020, 1), (2024, 2), (2024, 3)):
         sinks.replace_year(spark.createDataFrame([(year, votes)], "election_year int, votes long"), path, year)
     assert sorted(tuple(r) for r in spark.read.parquet(path).select("election_year", "votes").collect()) == [(2020, 1), (2024, 3)]
+
+
+def test_documents_are_numbered_without_moving_them(spark, monkeypatch):
+    real, sorted_columns = documents.global_position, []
+    monkeypatch.setattr(documents, "global_position", lambda df, *a: sorted_columns.extend(df.columns) or real(df, *a))
+    rows = [(n, "Vila", name, None, 1, -4.5, -42.0, 1, 2024, "Prefeito", "ANA", n) for n, name in ((1, "B"), (2, "A"))]
+    docs = documents.number_compact_documents(documents.compact_documents(spark.createDataFrame(rows, DETAIL_SCHEMA)))
+    assert [(r.position, '"n":"A"' in r.doc) for r in docs.orderBy("position").collect()] == [(1, True), (2, False)]
+    assert "min_place" in sorted_columns and "doc" not in sorted_columns
