@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from tests_support import DETAIL_SCHEMA
 from urnaflow.operators import documents, quality, star
+from urnaflow.plans import publish_jobs
 from urnaflow.sinks import tables as sinks
 
 
@@ -48,3 +50,10 @@ def test_documents_are_numbered_without_moving_them(spark, monkeypatch):
     docs = documents.number_compact_documents(documents.compact_documents(spark.createDataFrame(rows, DETAIL_SCHEMA)))
     assert [(r.position, '"n":"A"' in r.doc) for r in docs.orderBy("position").collect()] == [(1, True), (2, False)]
     assert "min_place" in sorted_columns and "doc" not in sorted_columns
+
+
+def test_municipality_files_are_the_only_texts_written_for_them(spark, sf_tiny):
+    out = tempfile.mkdtemp(prefix="municipalities-", dir="/tmp")
+    counts = publish_jobs.publish_municipality_files(spark, sf_tiny, out)
+    names = {f.removesuffix(".json") for f in os.listdir(f"{out}/municipalities") if f.endswith(".json")}
+    assert names == {r.slug for r in counts.collect()} and not os.path.exists(f"{out}/verbose")
