@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from tests_support import DETAIL_SCHEMA
-from urnaflow.operators import documents, quality, star
+from urnaflow.operators import documents, nearby, quality, star
 from urnaflow.plans import publish_jobs
 from urnaflow.sinks import tables as sinks
 
@@ -43,6 +45,19 @@ def test_one_year_of_the_fact_is_replaced(spark):
     assert sorted(tuple(r) for r in spark.read.parquet(path).select("election_year", "votes").collect()) == [(2020, 1), (2024, 3)]
 
 
+def test_places_in_a_crowd_are_compared_with_near_ones_only(spark, monkeypatch):
+    real = nearby.distance_km
+
+    def near_only(lat1, lng1, lat2, lng2):
+        return F.when(F.abs(lat1 - lat2) > 0.04, F.raise_error(F.lit("compared with a far place")).cast("double")).otherwise(
+            real(lat1, lng1, lat2, lng2))
+
+    monkeypatch.setattr(nearby, "distance_km", near_only)
+    places = spark.range(10_000).select(F.col("id").alias("place_id"), (F.floor(F.col("id") / 100) / 2000 - 5).alias("latitude"),
+                                      (F.col("id") % 100 / 2000 - 42).alias("longitude"))
+    assert nearby.nearest_places(places, 3).count() == 30_000
+
+
 def test_documents_are_numbered_without_moving_them(spark, monkeypatch):
     real, sorted_columns = documents.global_position, []
     monkeypatch.setattr(documents, "global_position", lambda df, *a: sorted_columns.extend(df.columns) or real(df, *a))

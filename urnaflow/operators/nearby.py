@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,57 +10,74 @@ from urnaflow.functions.text import normalize_key
 from urnaflow.operators.star import broadcast_if_small
 from urnaflow.session import materialize
 
-#: Cells a side of the cube around the globe: fine ones first, 3 km wide; with the
-#: last, a cell and its neighbours hold everything.
-GRIDS = (4096, 1024, 256, 64, 16, 2)
+#: Halvings of the cube around the globe: 1 leaves cells as wide as the Earth's radius,
+#: the last ones are 12 m wide.
+FINEST = 20
+#: Places that one task searches from.
+PLACES_PER_TASK = 10_000
 
 
-def _cell(lat: Column, lng: Column, grid: int) -> list[Column]:
-    """The cell of a point in a cube around the globe, which has no poles and no
-    date line to mind."""
+def _in_cube(lat: Column, lng: Column) -> list[Column]:
+    """A point's place in a cube around the globe, from 0 to 1 on each axis.  The cube
+    has no poles and no date line to mind."""
     lat, lng = F.radians(lat), F.radians(lng)
-    axes = F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat)
-    return [F.least(F.floor((axis + 1) * grid / 2), F.lit(grid - 1)).cast("int") for axis in axes]
+    return [(axis + 1) / 2 for axis in (F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat))]
+
+
+def _cell(at: Column, halvings: Column) -> Column:
+    """The number of the cell on one axis, after so many halvings of the cube."""
+    cells = F.pow(F.lit(2.0), halvings)
+    return F.greatest(F.lit(0.0), F.least(F.floor(at * cells), cells - 1)).cast("int")
 
 
 def nearest_places(places: DataFrame, k: int = 5) -> DataFrame:
     """(place_id, position, neighbor_id, distance_km) for the ``k`` nearest other
     places of each place on the map, equal distances by id; all others if fewer.
 
-    A point looks through its own cell and those around it.  Whatever lies beyond
-    is farther than a cell is wide, so once enough places are nearer than that, the
-    point is done; the others look again in wider cells.  Places at one point search
-    once, and offer only as many ids as anyone can need."""
+    Each point has a smallest cell that holds more than ``k`` places.  None of these is
+    farther than the cell's corners are apart, so only places within that distance
+    are ranked: few where places are rare, and few in the middle of a city.  Places at
+    one point search once, and offer only as many ids as anyone can need."""
     places = places.where(on_globe(F.col("latitude"), F.col("longitude"))).select("place_id", "latitude", "longitude")
+    tasks = 1 + places.count() // PLACES_PER_TASK
     at_point = Window.partitionBy("latitude", "longitude").orderBy("place_id")
-    points = materialize(places.withColumn("n", F.row_number().over(at_point)).where(F.col("n") <= k + 1)
-                         .groupBy("latitude", "longitude").agg(F.sort_array(F.collect_list("place_id")).alias("ids")))
-    lat, lng = F.col("latitude"), F.col("longitude")
-    open_points, found = points.select("latitude", "longitude"), []
-    for grid in GRIDS:
-        around = F.array(*[F.struct(*[F.lit(d).alias(a) for a, d in zip("xyz", (dx, dy, dz))])
-                           for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)])
-        x, y, z = _cell(lat, lng, grid)
-        asking = (open_points.select("latitude", "longitude", x.alias("x"), y.alias("y"), z.alias("z"),
-                                     F.explode(around).alias("d"))
-                  .select("latitude", "longitude", *[(F.col(a) + F.col(f"d.{a}")).alias(a) for a in "xyz"]))
-        offered = points.select(F.col("latitude").alias("lat"), F.col("longitude").alias("lng"), "ids", x.alias("x"),
-                                y.alias("y"), z.alias("z"))
-        km = distance_km(lat, lng, F.col("lat"), F.col("lng"))
-        nearest = Window.partitionBy("latitude", "longitude").orderBy("km", "neighbor_id")
-        met = (asking.join(offered, ["x", "y", "z"])
-               .select("latitude", "longitude", km.alias("km"), F.explode("ids").alias("neighbor_id"))
-               .withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= k + 1)
-               .groupBy("latitude", "longitude").agg(F.sort_array(F.collect_list(F.struct("km", "neighbor_id"))).alias("near")))
-        # A straight line as long as a cell is wide, as a distance along the sphere.
-        certain = F.lit(2 * RADIUS_KM) * F.asin(F.lit(1 / grid)) * (1 - 1e-9)
-        done = F.lit(grid == GRIDS[-1]) | ((F.size("near") > k) & (F.get("near", F.lit(k))["km"] < certain))
-        met = materialize(met.withColumn("done", done))
-        found.append(met.where("done").drop("done"))
-        open_points = met.where("not done").select("latitude", "longitude")
-        if open_points.isEmpty():
-            break
-    near = reduce(DataFrame.union, found)
+    lat, lng, cell = F.col("latitude"), F.col("longitude"), ["halvings", "x", "y", "z"]
+    points = (places.withColumn("n", F.row_number().over(at_point)).where(F.col("n") <= k + 1)
+              .groupBy("latitude", "longitude").agg(F.sort_array(F.collect_list("place_id")).alias("ids")))
+    # A number of tasks by the places: every point is about to become many rows.
+    points = materialize(points.repartition(tasks, "latitude", "longitude").select(
+        "*", *[at.alias(f"at_{a}") for a, at in zip("xyz", _in_cube(lat, lng))]))
+
+    def in_cells(halvings: Column) -> DataFrame:
+        return points.withColumn("halvings", F.explode(halvings)).select(
+            "latitude", "longitude", "ids", "halvings", *[_cell(F.col(f"at_{a}"), F.col("halvings")).alias(a) for a in "xyz"])
+
+    every = in_cells(F.sequence(F.lit(0), F.lit(FINEST)))
+    full = every.groupBy(*cell).agg(F.sum(F.size("ids")).alias("n")).where(F.col("n") > k).select(*cell)
+    smallest = every.join(broadcast_if_small(full), cell).groupBy("latitude", "longitude").agg(
+        F.max("halvings").alias("halvings"))
+    # The distance between a cell's corners, in the cube and along the sphere; a little more, for rounding.
+    reach = F.when(F.col("halvings").isNull(), 1.0).otherwise(
+        F.least(F.lit(1.0), F.sqrt(F.lit(3.0)) * F.pow(F.lit(0.5), F.col("halvings")) * (1 + 1e-6) + 1e-9))
+    asking = points.join(smallest, ["latitude", "longitude"], "left").select(
+        "latitude", "longitude", *[f"at_{a}" for a in "xyz"], reach.alias("reach"),
+        # In cells four times as wide, what is in reach lies in two at most on each axis.
+        F.greatest(F.coalesce("halvings", F.lit(0)) - 2, F.lit(0)).alias("halvings"))
+    asking = materialize(asking)
+    used = [r["halvings"] for r in asking.select("halvings").distinct().collect()]
+    for a in "xyz":
+        first, last = (_cell(F.col(f"at_{a}") + way * F.col("reach"), F.col("halvings")) for way in (-1, 1))
+        asking = asking.withColumn(a, F.explode(F.sequence(first, last)))
+    asking = asking.select("latitude", "longitude", *cell, (F.lit(2 * RADIUS_KM) * F.asin("reach")).alias("reach_km"))
+    offered = in_cells(F.array(*map(F.lit, used)).cast("array<int>")).withColumnsRenamed(
+        {"latitude": "lat", "longitude": "lng"})
+    km = distance_km(lat, lng, F.col("lat"), F.col("lng"))
+    nearest = Window.partitionBy("latitude", "longitude").orderBy("km", "neighbor_id")
+    near = (asking.repartition(tasks, *cell).join(offered.repartition(tasks, *cell), cell)
+            .withColumn("km", km).where(F.col("km") <= F.col("reach_km"))
+            .select("latitude", "longitude", "km", F.explode("ids").alias("neighbor_id"))
+            .withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= k + 1)
+            .groupBy("latitude", "longitude").agg(F.sort_array(F.collect_list(F.struct("km", "neighbor_id"))).alias("near")))
     others = F.slice(F.filter("near", lambda other: other["neighbor_id"] != F.col("place_id")), 1, k)
     return places.join(near, ["latitude", "longitude"]).select("place_id", F.posexplode(others).alias("at", "other")).select(
         "place_id", (F.col("at") + 1).alias("position"), "other.neighbor_id", F.col("other.km").alias("distance_km"))
