@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests_support import DETAIL_SCHEMA
@@ -72,3 +74,16 @@ def test_municipality_files_are_the_only_texts_written_for_them(spark, sf_tiny):
     counts = publish_jobs.publish_municipality_files(spark, sf_tiny, out)
     names = {f.removesuffix(".json") for f in os.listdir(f"{out}/municipalities") if f.endswith(".json")}
     assert names == {r.slug for r in counts.collect()} and not os.path.exists(f"{out}/verbose")
+
+
+def codecs(folder: str) -> set[str]:
+    """The compression of every column of the Parquet files below ``folder``."""
+    found = [pq.ParquetFile(f).metadata for f in glob.glob(f"{folder}/**/*.parquet", recursive=True)]
+    return {m.row_group(g).column(c).compression for m in found for g in range(m.num_row_groups) for c in range(m.num_columns)}
+
+
+def test_documents_are_stored_tightly(spark):
+    out = tempfile.mkdtemp(prefix="tight-", dir="/tmp")
+    rows = [(1, "Vila", "Escola A", None, 1, -4.5, -42.0, 1, 2024, "Prefeito", "ANA", 3)]
+    assert publish_jobs.publish_map(spark, spark.createDataFrame(rows, DETAIL_SCHEMA), out).count() == 1
+    assert codecs(f"{out}/map_table") == {"ZSTD"}
