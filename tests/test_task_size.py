@@ -87,3 +87,9 @@ def test_documents_are_stored_tightly(spark):
     rows = [(1, "Vila", "Escola A", None, 1, -4.5, -42.0, 1, 2024, "Prefeito", "ANA", 3)]
     assert publish_jobs.publish_map(spark, spark.createDataFrame(rows, DETAIL_SCHEMA), out).count() == 1
     assert codecs(f"{out}/map_table") == {"ZSTD"}
+
+
+def test_releases_of_documents_are_stored_tightly(spark, sf_tiny):
+    out = tempfile.mkdtemp(prefix="releases-", dir="/tmp")
+    publish_jobs.republish_changed_documents(spark, sf_tiny, out)
+    assert codecs(f"{out}/map_releases") == {"ZSTD"}
